@@ -10,8 +10,10 @@ report.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from panelspark.plans import marts
+from panelspark.operators import quality
+from panelspark.plans import diagnostics, layers, marts
 from panelspark.sources.tables import read_table
 
 
@@ -57,3 +59,216 @@ def densify_region_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 def regional_gdp_nearest_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nearest known regional GDP cell on each side of every grid cell."""
     return marts.regional_gdp_nearest_bounds(_staged(spark, tables_dir))
+
+
+# --- quality reports ----------------------------------------------------------
+
+
+def _rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "check_rules")
+
+
+def _layers(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    return layers.build_layers(read_table(spark, tables_dir, "panel_raw"))
+
+
+def quality_report_from_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw layer's declared rules evaluated over the raw panel."""
+    return layers.layer_report(read_table(spark, tables_dir, "panel_raw"), _rules(spark, tables_dir), "raw",
+                               ("rule_id", "table_name", "check_name", "column_name", "violations", "passed"))
+
+
+def raw_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw-layer check results."""
+    return layers.layer_report(read_table(spark, tables_dir, "panel_raw"), _rules(spark, tables_dir), "raw")
+
+
+def staging_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staging-layer check results, with whether each rule blocks later layers."""
+    return layers.layer_report(_staged(spark, tables_dir), _rules(spark, tables_dir), "staging",
+                               ("rule_id", "check_name", "column_name", "violations", "passed", "blocking"))
+
+
+def growth_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Growth-mart check results."""
+    return layers.layer_report(_layers(spark, tables_dir)["growth"], _rules(spark, tables_dir), "growth")
+
+
+def share_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share-mart check results."""
+    return layers.layer_report(_layers(spark, tables_dir)["share"], _rules(spark, tables_dir), "share")
+
+
+def bubble_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bubble-mart check results."""
+    return layers.layer_report(_layers(spark, tables_dir)["bubble"], _rules(spark, tables_dir), "bubble")
+
+
+def invalid_raw_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows breaking at least one raw rule, with the rule ids."""
+    return layers.invalid_rows(read_table(spark, tables_dir, "panel_raw"), _rules(spark, tables_dir), "raw")
+
+
+def invalid_staging_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged rows breaking at least one row-level staging rule, with the rule ids."""
+    return layers.invalid_rows(_staged(spark, tables_dir), _rules(spark, tables_dir), "staging",
+                               ("not_null", "positive", "min", "max", "forbidden_value", "pattern"))
+
+
+def invalid_check_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Declared rules that cannot be evaluated as written."""
+    return quality.invalid_check_rules(_rules(spark, tables_dir))
+
+
+def mart_key_uniqueness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Duplicate grain keys per mart."""
+    t = _layers(spark, tables_dir)
+    return diagnostics.mart_key_uniqueness(t["growth"], t["share"], t["bubble"])
+
+
+def layer_gate_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which layers a full refresh builds, and the failing rules of each built layer."""
+    report, built = layers.gate_report(_layers(spark, tables_dir), _rules(spark, tables_dir), layers.LAYER_ORDER)
+    rules = _rules(spark, tables_dir).select("rule_id", "blocking")
+    per_layer = report.join(rules, "rule_id").groupBy("table_name").agg(
+        F.count_if(~F.col("passed")).alias("failed_rules"),
+        F.count_if(~F.col("passed") & F.col("blocking")).alias("failed_blocking"),
+    )
+    status = spark.createDataFrame([(name, built[name]) for name in layers.LAYER_ORDER], "layer string, built boolean")
+    joined = status.join(per_layer, status.layer == per_layer.table_name, "left")
+    return joined.select(
+        "layer", "built",
+        F.when(F.col("built"), F.coalesce("failed_rules", F.lit(0))).cast("long").alias("failed_rules"),
+        F.when(F.col("built"), F.coalesce("failed_blocking", F.lit(0))).cast("long").alias("failed_blocking"),
+    )
+
+
+# --- check details and coverage -----------------------------------------------
+
+
+def code_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Codes with several names or regions, and the values found."""
+    return diagnostics.code_name_conflicts(_staged(spark, tables_dir))
+
+
+def year_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and entities per year."""
+    return diagnostics.year_row_counts(_staged(spark, tables_dir))
+
+
+def balanced_panel_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether every year holds the same number of rows."""
+    return diagnostics.balanced_panel_status(_staged(spark, tables_dir))
+
+
+def share_year_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per year, the total of regional shares and whether it is about 100."""
+    return diagnostics.share_year_totals(marts.regional_gdp_share(_staged(spark, tables_dir)))
+
+
+def share_sum_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Years whose regional shares do not add up to about 100."""
+    return diagnostics.share_sum_violations(marts.regional_gdp_share(_staged(spark, tables_dir)))
+
+
+def duplicate_staging_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staging keys held by more than one row."""
+    return diagnostics.duplicate_staging_keys(_staged(spark, tables_dir))
+
+
+def code_pattern_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Codes that are not three capitals."""
+    return diagnostics.code_pattern_violations(_staged(spark, tables_dir))
+
+
+def fractional_measures_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run, rows whose measures are not whole numbers."""
+    return diagnostics.fractional_measures_by_run(read_table(spark, tables_dir, "panel_raw"))
+
+
+def bubble_row_multiplicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Codes whose several names repeat their bubble rows."""
+    return diagnostics.bubble_row_multiplicity(_staged(spark, tables_dir))
+
+
+def panel_year_spine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every calendar year from the first to the last, with row counts."""
+    return diagnostics.panel_year_spine(_staged(spark, tables_dir))
+
+
+def region_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct regions with row counts."""
+    return diagnostics.region_list(_staged(spark, tables_dir))
+
+
+def entity_year_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per code, its span of years and the gaps inside it."""
+    return diagnostics.entity_year_coverage(_staged(spark, tables_dir))
+
+
+def missing_country_years(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Years missing inside each code's span."""
+    return diagnostics.missing_country_years(_staged(spark, tables_dir))
+
+
+def world_gdp_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """World GDP per year with reporting entities and rows."""
+    return diagnostics.world_gdp_by_year(_staged(spark, tables_dir))
+
+
+def regional_gdp_per_capita(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Population-weighted GDP per capita per region and year."""
+    return diagnostics.regional_gdp_per_capita(_staged(spark, tables_dir))
+
+
+# --- derived series -------------------------------------------------------------
+
+
+def regional_population_forward(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dense yearly regional population, gaps carried forward."""
+    return diagnostics.regional_population_forward(_staged(spark, tables_dir))
+
+
+def regional_population_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Regional population shares per year from 1960."""
+    return diagnostics.regional_population_share(_staged(spark, tables_dir))
+
+
+def country_share_of_region_gdp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each country's share of its region's GDP per year from 1960."""
+    return diagnostics.country_share_of_region_gdp(_staged(spark, tables_dir))
+
+
+def country_gdp_forward(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dense yearly GDP per country, gaps carried forward."""
+    return diagnostics.country_gdp(_staged(spark, tables_dir), "forward")
+
+
+def country_gdp_linear(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dense yearly GDP per country, gaps filled on straight lines."""
+    return diagnostics.country_gdp(_staged(spark, tables_dir), "linear")
+
+
+def regional_gdp_growth_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Year-over-year change of the gap-filled regional GDP level."""
+    return diagnostics.regional_gdp_growth_rate(marts.regional_gdp_growth(_staged(spark, tables_dir), "forward"))
+
+
+def approx_entities_per_region_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate reporting entities per region and year."""
+    return diagnostics.approx_entities_per_region_year(_staged(spark, tables_dir))
+
+
+def approx_gdppc_median_by_region_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median GDP per capita per region and year."""
+    return diagnostics.approx_gdppc_median_by_region_year(_staged(spark, tables_dir))
+
+
+def canonical_entity_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One cleaned name and region per code."""
+    return diagnostics.canonical_entity_names(_staged(spark, tables_dir))
+
+
+def region_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw region spellings grouped by the region they stand for."""
+    return diagnostics.region_spelling_variants(read_table(spark, tables_dir, "panel_raw"))
