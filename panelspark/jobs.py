@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.operators import quality
-from panelspark.plans import diagnostics, layers, marts
+from panelspark.operators import quality, revisions
+from panelspark.plans import diagnostics, ingest, layers, marts, refresh
+from panelspark.sources import landed, landing, tables
 from panelspark.sources.tables import read_table
 
 
@@ -272,3 +273,134 @@ def canonical_entity_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 def region_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw region spellings grouped by the region they stand for."""
     return diagnostics.region_spelling_variants(read_table(spark, tables_dir, "panel_raw"))
+
+
+# --- landing and loading --------------------------------------------------------
+
+
+def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "landed_lines")
+
+
+def _runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "land_runs")
+
+
+def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "panel_raw")
+
+
+def land_source_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing path, the kept run and its attempts; lands each kept file once into the shared folder."""
+    zone = ingest.landing_zone(spark)
+    landing.land_new_files(_runs(spark, tables_dir), _lines(spark, tables_dir), zone)
+    return landing.land_once_summary(_runs(spark, tables_dir))
+
+
+def landing_status_by_path(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing path, attempts by outcome and the run kept under the write-once rule."""
+    return landing.landing_status(_runs(spark, tables_dir))
+
+
+def retry_unfinished_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paths never landed whose latest attempt failed or stopped."""
+    return landing.retry_list(_runs(spark, tables_dir))
+
+
+def load_raw_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows parsed from every landed file; written (replacing) with the quarantine beside it."""
+    out = ingest.load_raw_table(_lines(spark, tables_dir), ingest.layer_dir(spark))
+    return spark.read.parquet(out["raw"])
+
+
+def quarantine_malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed lines that cannot become raw rows, with the reason."""
+    return landed.quarantine_malformed(_lines(spark, tables_dir))
+
+
+def landed_file_schemas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each landed file's header checked against the raw schema."""
+    return landed.file_schemas(_lines(spark, tables_dir))
+
+
+def load_reconciliation_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed file, its lines reconciled with loaded, blank and quarantined lines."""
+    return landed.reconcile_by_run(_lines(spark, tables_dir))
+
+
+def load_new_landed_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of landed files whose run is not yet in the raw panel (what an incremental load appends)."""
+    return ingest.new_run_rows(_lines(spark, tables_dir), _raw(spark, tables_dir))
+
+
+# --- revisions -----------------------------------------------------------------
+
+
+def merge_panel_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current panel: one row per country and year with its latest loaded version."""
+    return revisions.merge_current(_raw(spark, tables_dir))
+
+
+def distinct_raw_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct raw row once with its number of copies."""
+    return revisions.distinct_rows(_raw(spark, tables_dir))
+
+
+def panel_as_of(spark: SparkSession, tables_dir: str, cutoff=None) -> DataFrame:
+    """The current panel as it stood at ``cutoff``.
+
+    Without a cutoff, the panel as it stood just before the latest delivering run
+    was loaded: the latest load time of all earlier runs.
+    """
+    raw = _raw(spark, tables_dir)
+    if cutoff is None:
+        last_run = raw.agg(F.max("run_id")).first()[0]
+        cutoff = raw.where(F.col("run_id") < F.lit(last_run)).agg(F.max("loaded_at")).first()[0]
+    if cutoff is None:
+        return revisions.panel_as_of(raw.limit(0), F.lit(None).cast("timestamp"))
+    return revisions.panel_as_of(raw, cutoff)
+
+
+def panel_revision_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys delivered in more than one distinct version."""
+    return revisions.revision_log(_raw(spark, tables_dir))
+
+
+def revisions_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run, keys brought new, keys revised and late rows."""
+    return revisions.revisions_by_run(_raw(spark, tables_dir))
+
+
+def stage_current_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staging built from the merged current panel; written clustered by code and year."""
+    staged = marts.stage(revisions.merge_current(_raw(spark, tables_dir)))
+    path = f"{ingest.layer_dir(spark)}/staging"
+    tables.write_clustered(staged, path, ["country_code", "year"])
+    return spark.read.parquet(path)
+
+
+# --- refreshes ------------------------------------------------------------------
+
+
+def _state(spark: SparkSession, tables_dir: str, kind: str, names: tuple[str, ...]) -> str:
+    fp = tables.fingerprint(spark, *[tables.table_path(tables_dir, n) for n in names])
+    return f"{tables.shared_dir(spark)}/{kind}-{fp}"
+
+
+def refresh_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full run from landed files to raw, staging and marts; returns the check report."""
+    names = ("panel_raw", "landed_lines", "land_runs", "check_rules")
+    return refresh.refresh_all(spark, _raw(spark, tables_dir), _lines(spark, tables_dir), _runs(spark, tables_dir),
+                               _rules(spark, tables_dir), _state(spark, tables_dir, "refresh", names))
+
+
+def resume_refresh_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A full run that resumes the unfinished attempt over the same input, if any; returns the report."""
+    return refresh_all(spark, tables_dir)
+
+
+def refresh_from_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild staging and the marts from the raw table as it stands; returns their check report."""
+    names = ("panel_raw", "check_rules")
+    return refresh.refresh_from_staging(spark, _raw(spark, tables_dir), _rules(spark, tables_dir),
+                                        _state(spark, tables_dir, "restage", names))

@@ -189,7 +189,7 @@ def invalid_check_rules(check_rules: DataFrame) -> DataFrame:
         F.when(table.isNull() | ~table.isin(*LAYERS), F.lit("unknown_table")),
         F.when(check.isNull() | ~check.isin(*KNOWN_CHECKS), F.lit("unknown_check")),
         F.when(check.isin(*NEEDS_ARGUMENT) & arg.isNull(), F.lit("missing_argument")),
-        F.when(check.isin("min", "max") & arg.isNotNull() & F.try_cast(arg, "double").isNull(),
+        F.when(check.isin("min", "max") & arg.isNotNull() & arg.try_cast("double").isNull(),
                F.lit("argument_not_number")),
         F.when((check == "pattern") & arg.isNotNull() & ~compiles, F.lit("invalid_pattern")),
     )

@@ -42,9 +42,13 @@ def shared_dir(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
+def unique_suffix() -> str:
+    return uuid.uuid4().hex[:12]
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared work folder."""
-    return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return f"{shared_dir(spark)}/{purpose}-{unique_suffix()}"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -58,6 +62,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Sub-folders of ``path`` (a metadata listing; no data is read)."""
+    fs, p = _fs(spark, path)
+    return sorted(str(st.getPath().toString()) for st in fs.listStatus(p) if st.isDirectory())
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a table folder holds a finished write."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
@@ -97,3 +107,34 @@ def local_path(path: str) -> str:
 
 def exists_local(path: str) -> bool:
     return os.path.exists(local_path(path))
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder that the calling job created itself in this run."""
+    fs, p = _fs(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
+
+
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """Short hash of the files under ``paths`` (names, sizes and modification times).
+
+    Two jobs over the same input files get the same fingerprint, so a restarted
+    job finds the work of the attempt it resumes. Only file metadata is read.
+    """
+    import hashlib
+
+    h = hashlib.sha256()
+    for path in paths:
+        fs, p = _fs(spark, path)
+        if not fs.exists(p):
+            h.update(f"{path}:missing".encode())
+            continue
+        it = fs.listFiles(p, True)
+        entries = []
+        while it.hasNext():
+            st = it.next()
+            entries.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+        for e in sorted(entries):
+            h.update(e.encode())
+    return h.hexdigest()[:16]
