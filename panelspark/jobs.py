@@ -16,6 +16,7 @@ from panelspark.operators import quality, revisions
 from panelspark.plans import diagnostics, ingest, layers, marts, refresh
 from panelspark.sources import landed, landing, tables
 from panelspark.sources.tables import read_table
+from panelspark.streaming import jobs as stream_jobs
 
 
 def _staged(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -404,3 +405,39 @@ def refresh_from_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
     names = ("panel_raw", "check_rules")
     return refresh.refresh_from_staging(spark, _raw(spark, tables_dir), _rules(spark, tables_dir),
                                         _state(spark, tables_dir, "restage", names))
+
+
+# --- streaming -------------------------------------------------------------------
+
+
+def _stream_of(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    # A file source watches a folder; the filter keeps it to this table's files.
+    schema = spark.read.parquet(tables.table_path(tables_dir, name)).schema
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+            .option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir))
+
+
+def stream_load_raw_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed lines read as a stream and parsed into raw rows; returns all rows loaded so far."""
+    out = _state(spark, tables_dir, "stream-load", ("landed_lines",))
+    q = stream_jobs.load_stream(_stream_of(spark, tables_dir, "landed_lines"), out, f"{out}/_checkpoint")
+    q.awaitTermination()
+    return stream_jobs.read_batches(spark, f"{out}/rows", stream_jobs.RAW_ROW_SCHEMA)
+
+
+def stream_merge_panel_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current panel kept up to date from raw rows read as a stream."""
+    out = _state(spark, tables_dir, "stream-merge", ("panel_raw",))
+    q = stream_jobs.merge_stream(_stream_of(spark, tables_dir, "panel_raw"), out, f"{out}/_checkpoint")
+    q.awaitTermination()
+    return stream_jobs.current_table(spark, out)
+
+
+def stream_raw_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw-layer check results kept current from raw rows read as a stream."""
+    out = _state(spark, tables_dir, "stream-checks", ("panel_raw", "check_rules"))
+    rules = _rules(spark, tables_dir)
+    q = stream_jobs.raw_checks_stream(_stream_of(spark, tables_dir, "panel_raw"), quality.read_rules(rules, "raw"),
+                                      out, f"{out}/_checkpoint")
+    q.awaitTermination()
+    return stream_jobs.raw_checks_report(spark, rules, out)
