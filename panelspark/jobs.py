@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.operators import quality, revisions
-from panelspark.plans import diagnostics, ingest, layers, marts, refresh
+from panelspark.plans import diagnostics, incremental, ingest, layers, marts, refresh
 from panelspark.sources import landed, landing, tables
 from panelspark.sources.tables import read_table
 from panelspark.streaming import jobs as stream_jobs
@@ -441,3 +441,17 @@ def stream_raw_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame
                                       out, f"{out}/_checkpoint")
     q.awaitTermination()
     return stream_jobs.raw_checks_report(spark, rules, out)
+
+
+def incremental_share_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The share mart kept current by merging delivering runs step by step.
+
+    The runs before the newest one are applied as a first step, then the newest
+    run as a second step that rewrites only the years it touches.
+    """
+    state = _state(spark, tables_dir, "incremental-share", ("panel_raw",))
+    raw = _raw(spark, tables_dir)
+    newest = raw.agg(F.max("run_id")).first()[0]
+    incremental.apply_new_runs(raw.where(F.col("run_id") < F.lit(newest)), state)
+    incremental.apply_new_runs(raw, state)
+    return incremental.share_mart(spark, state)
