@@ -15,6 +15,7 @@ PANEL_TABLES = ("panel_raw", "landed_lines", "land_runs", "check_rules")
 
 
 def data_dir(size: str = "sf0.01") -> str:
+    """Folder of input tables of one size (``sf0.001``, ``sf0.01``, ``sf0.1``) or ``odd``."""
     base = os.environ["TEST_DATA_DIR"]
     return os.path.join(base, size)
 
