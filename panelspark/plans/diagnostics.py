@@ -271,7 +271,7 @@ def approx_entities_per_region_year(staged: DataFrame, lg_config_k: int = 14) ->
     Sketches are built on the map side and merged after the shuffle, so memory
     per group is fixed. Small sets stay in the sketch's exact list mode.
     """
-    rows = complete(in_calendar(staged)).where(F.col("country_code").isNotNull())
+    rows = complete(in_calendar(staged))
     g = rows.groupBy("region", "year").agg(F.hll_sketch_agg("country_code", lg_config_k).alias("_s"))
     return g.select("region", year_to_date("year").alias("year"),
                     F.hll_sketch_estimate("_s").cast("long").alias("entities"))
@@ -297,6 +297,13 @@ def nfc(s: pd.Series) -> pd.Series:
     return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
 
 
+@pandas_udf(StringType())
+def nfc_casefold(s: pd.Series) -> pd.Series:
+    """Unicode NFC form, case-folded (so that e.g. a sharp s matches "ss"); NULL stays NULL."""
+    return s.map(lambda v: unicodedata.normalize("NFC", unicodedata.normalize("NFC", v).casefold())
+                 if isinstance(v, str) else v)
+
+
 def squash_blanks(c):
     """Trim white space at both ends and make inner runs one blank (Unicode-aware)."""
     return F.regexp_replace(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""), r"(?U)\s+", " ")
@@ -310,8 +317,11 @@ def normal_text(c):
 
 def _majority(staged: DataFrame, column: str) -> DataFrame:
     """Per code, the normal form of ``column`` found in most rows (NULL only if all are NULL)."""
-    forms = staged.withColumn("_form", normal_text(F.col(column))).groupBy("country_code", "_form").agg(
-        F.count(F.lit(1)).alias("_n"), F.max("year").alias("_y"))
+    # Collapse to distinct raw spellings first (JVM-side, combined before the shuffle), so
+    # the Python normalisation runs once per spelling rather than once per row.
+    spellings = staged.groupBy("country_code", column).agg(F.count(F.lit(1)).alias("_n"), F.max("year").alias("_y"))
+    forms = spellings.withColumn("_form", normal_text(F.col(column))).groupBy("country_code", "_form").agg(
+        F.sum("_n").alias("_n"), F.max("_y").alias("_y"))
     w = Window.partitionBy("country_code").orderBy(
         F.col("_form").isNull().asc(), F.col("_n").desc(), F.col("_y").desc_nulls_last(), F.col("_form").asc())
     return forms.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).select(
@@ -332,7 +342,7 @@ def canonical_entity_names(staged: DataFrame) -> DataFrame:
 def region_spelling_variants(raw: DataFrame) -> DataFrame:
     """Raw region spellings with the key they normalise to and how many spellings share it."""
     g = raw.where(F.col("region").isNotNull()).groupBy("region").agg(F.count(F.lit(1)).alias("rows"))
-    g = g.withColumn("region_key", F.lower(squash_blanks(nfc(F.col("region")))))
+    g = g.withColumn("region_key", squash_blanks(nfc_casefold(F.col("region"))))
     w = Window.partitionBy("region_key")
     return g.select("region", "region_key", "rows", F.count(F.lit(1)).over(w).alias("variants"))
 

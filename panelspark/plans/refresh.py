@@ -1,7 +1,8 @@
 """Full and partial refreshes: raw, staging and the three marts, each checked before the next.
 
 A refresh writes every layer table whole into its own folder under a state
-folder, then evaluates that layer's declared rules on the written table. A
+folder, with the rows breaking a row-level rule of raw or staging beside it,
+then evaluates that layer's declared rules on the written table. A
 layer runs only when no blocking rule of an earlier layer failed (raw, then
 staging, then the marts, which depend on staging alone); a blocked layer's
 rules are reported as not evaluated and its table is not written.
@@ -72,6 +73,7 @@ def run_layers(spark: SparkSession, state: str, rules: DataFrame, raw: DataFrame
     blocked = False
     if check_raw:
         raw_t = _table(spark, f"{state}/raw", lambda: raw)
+        _table(spark, f"{state}/raw_invalid", lambda: layers.invalid_rows(raw_t, rules, "raw"))
         rep = _report(spark, state, "raw", raw_t, rules)
         reports.append(rep)
         blocked = _blocked(rep)
@@ -84,6 +86,8 @@ def run_layers(spark: SparkSession, state: str, rules: DataFrame, raw: DataFrame
     else:
         staging = _table(spark, f"{state}/staging", lambda: marts.stage(staged_from),
                          lambda df, p: tables.write_clustered(df, p, ["country_code", "year"]))
+        _table(spark, f"{state}/staging_invalid", lambda: layers.invalid_rows(
+            staging, rules, "staging", ("not_null", "positive", "min", "max", "forbidden_value", "pattern")))
         rep = _report(spark, state, "staging", staging, rules)
         reports.append(rep)
         if stop_after == "staging":
