@@ -63,9 +63,10 @@ def densify(cells: DataFrame, group: str, period: str, value: str, span: str = "
         F.map_from_entries(F.collect_list(F.struct(F.col(period), F.col(value)))).alias(_CELLS),
     )
     if span == "global":
-        # The group list is small (one row per group), so an unpartitioned window is cheap.
-        everything = Window.partitionBy(F.lit(0))
-        per_group = per_group.withColumn(_LO, F.min(_LO).over(everything)).withColumn(_HI, F.max(_HI).over(everything))
+        # The overall bounds are scalar subqueries: each group's grid is then generated
+        # in the task that holds the group, and the groups stay spread over the cluster.
+        bounds = cells.agg(F.struct(F.min(period).alias("lo"), F.max(period).alias("hi"))).scalar()
+        per_group = per_group.withColumn(_LO, bounds["lo"]).withColumn(_HI, bounds["hi"])
     grid = per_group.select(
         group,
         F.explode(F.sequence(F.col(_LO).cast("long"), F.col(_HI).cast("long"), F.lit(1).cast("long"))).alias(period),
