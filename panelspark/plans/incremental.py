@@ -32,12 +32,17 @@ from panelspark.sources import tables
 SHARE_COLUMNS = ["region", "year", "gdp", "world_gdp", "gdp_share"]
 
 
-def _latest_step(spark: SparkSession, state: str) -> int | None:
+def _steps(spark: SparkSession, state: str) -> list[int]:
+    """Committed steps (those whose manifest is complete)."""
     root = f"{state}/manifest"
     if not tables.path_exists(spark, root):
-        return None
-    steps = [int(p.rsplit("step=", 1)[1]) for p in tables.list_dirs(spark, root)
-             if "step=" in p and tables.is_complete(spark, p)]
+        return []
+    return [int(p.rsplit("step=", 1)[1]) for p in tables.list_dirs(spark, root)
+            if "step=" in p and tables.is_complete(spark, p)]
+
+
+def _latest_step(spark: SparkSession, state: str) -> int | None:
+    steps = _steps(spark, state)
     return max(steps) if steps else None
 
 
@@ -76,44 +81,58 @@ def apply_new_runs(raw: DataFrame, state: str) -> int | None:
     """Merge the runs of ``raw`` not applied yet and rewrite the touched years; returns the committed step."""
     spark = raw.sparkSession
     last = _latest_step(spark, state)
-    if last is None:
-        fresh = raw
-        prev_current = None
-        years_before = None
-        runs_before = None
-    else:
-        years_before, runs_before = _manifest(spark, state, last)
+    fresh = raw
+    if last is not None:
+        _, runs_before = _manifest(spark, state, last)
         fresh = raw.join(runs_before, "run_id", "left_anti")
-        prev_current = _stored(spark, state, "current", years_before)
-    new_runs = fresh.select("run_id").distinct()
-    if new_runs.limit(1).count() == 0:
+    if fresh.limit(1).count() == 0:
         return last
-    step = 0 if last is None else last + 1
-    touched = fresh.select("year").distinct()
-
-    incoming = fresh.select(*revisions.RAW_ALL)
-    if prev_current is None:
+    return apply_rows(fresh, state, 0 if last is None else last + 1, with_share=True)
+
+
+def apply_rows(rows: DataFrame, state: str, step: int, with_share: bool = False) -> int:
+    """Merge raw ``rows`` into the stored current panel as step ``step`` (greater than every committed step).
+
+    Only the years present in ``rows`` are read back and rewritten. When
+    ``with_share`` is set, the share rows of those years are rebuilt too. The
+    manifest written last records every year's step and the runs applied so far.
+    A step that is already committed is left as it is, so re-running it changes
+    nothing.
+    """
+    spark = rows.sparkSession
+    if tables.is_complete(spark, f"{state}/manifest/step={step}"):
+        return step
+    committed = [s for s in _steps(spark, state) if s < step]
+    last = max(committed) if committed else None
+    years_before = runs_before = None
+    if last is not None:
+        years_before, runs_before = _manifest(spark, state, last)
+    touched = rows.select("year").distinct()
+    incoming = rows.select(*revisions.RAW_ALL)
+    if last is None:
         updated = revisions.merge_current(incoming)
     else:
+        prev_current = _stored(spark, state, "current", years_before)
         before = prev_current.join(touched, prev_current["year"].eqNullSafe(touched["year"]), "left_semi")
         updated = revisions.upsert_current(before.select(*revisions.CURRENT_COLUMNS, "versions"), incoming)
     cur_path = f"{state}/current/step={step}"
     updated.write.mode("overwrite").partitionBy("year").parquet(cur_path)
-    rewritten = spark.read.parquet(cur_path)
 
-    share_path = f"{state}/share/step={step}"
-    staged = marts.stage(rewritten.select(*revisions.RAW_ALL))
-    share = marts.regional_gdp_share(staged).select(
-        "region", F.year("year").cast("bigint").alias("year"), "gdp", "world_gdp", "gdp_share")
-    share.write.mode("overwrite").partitionBy("year").parquet(share_path)
+    if with_share:
+        rewritten = spark.read.parquet(cur_path)
+        staged = marts.stage(rewritten.select(*revisions.RAW_ALL))
+        share = marts.regional_gdp_share(staged).select(
+            "region", F.year("year").cast("bigint").alias("year"), "gdp", "world_gdp", "gdp_share")
+        share.write.mode("overwrite").partitionBy("year").parquet(f"{state}/share/step={step}")
 
     step_years = touched.select(F.col("year").alias("key"), F.lit(step).alias("step"))
     if years_before is not None:
         kept = years_before.join(touched, years_before["year"].eqNullSafe(touched["year"]), "left_anti")
         step_years = kept.select(F.col("year").alias("key"), F.col("_step").alias("step")).unionByName(step_years)
-    run_rows = new_runs.select(F.col("run_id").alias("key"), F.lit(step).alias("step"))
+    run_rows = rows.select(F.col("run_id").alias("key")).distinct().withColumn("step", F.lit(step))
     if runs_before is not None:
         run_rows = runs_before.select(F.col("run_id").alias("key"), F.lit(step).alias("step")).unionByName(run_rows)
-    manifest = step_years.withColumn("kind", F.lit("year")).unionByName(run_rows.withColumn("kind", F.lit("run")))
+    manifest = step_years.withColumn("kind", F.lit("year")).unionByName(
+        run_rows.distinct().withColumn("kind", F.lit("run")))
     manifest.coalesce(1).write.mode("overwrite").parquet(f"{state}/manifest/step={step}")
     return step

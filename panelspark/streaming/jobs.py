@@ -10,8 +10,8 @@ a restart neither loses nor repeats rows.
   arrive after some of its data lines; such lines wait in a *pending* table (not
   in memory) until the header is there.
 * :func:`merge_stream` keeps the current panel: each batch is merged into the
-  previous version of the current table with the same ``max`` rule as the batch
-  merge, so a late, older row never wins.
+  stored years it touches with the same ``max`` rule as the batch merge, so a
+  late, older row never wins, and a batch costs in proportion to its years.
 * :func:`raw_checks_stream` keeps the raw layer's row-level check counts as a
   streaming aggregation (complete mode), so the counts only grow.
 """
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from panelspark.operators import quality, revisions
+from panelspark.plans import incremental
 from panelspark.sources import landed, tables
 
 _BATCH = re.compile(r"/b-(\d+)$")
@@ -104,23 +105,20 @@ CURRENT_SCHEMA = ("countrycode string, year bigint, country string, region strin
 
 def merge_stream(raw_rows: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True,
                  processing_time: str | None = None) -> StreamingQuery:
-    """Start a stream that keeps ``out_dir/current/b-<batch>`` as the current panel after each batch.
-
-    Each batch's version is the previous version merged with the batch, so the
-    newest folder is the current table; a re-run batch rebuilds its folder from
-    the same previous version and the same rows.
+    """Start a stream that keeps the current panel under ``out_dir/current`` up to date.
+
+    The current panel is stored by year; each micro-batch reads back and rewrites
+    only the years its rows touch, as one step named by the batch id (see
+    :mod:`panelspark.plans.incremental`). A batch that Spark re-runs after a
+    failure finds its step either committed (and leaves it) or unfinished (and
+    redoes it whole from the same previous step), so no version is lost or
+    counted twice.
     """
-    current_dir = f"{out_dir}/current"
+    state = f"{out_dir}/current"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        prev = _batch_dirs(spark, current_dir, below=batch_id)
-        incoming = batch.select(*revisions.RAW_ALL)
-        if prev:
-            merged = revisions.upsert_current(spark.read.parquet(prev[-1]), incoming)
-        else:
-            merged = revisions.merge_current(incoming)
-        merged.write.mode("overwrite").parquet(_batch_path(current_dir, batch_id))
+        if batch.limit(1).count() > 0:
+            incremental.apply_rows(batch.select(*revisions.RAW_ALL), state, batch_id)
 
     w = raw_rows.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time or "30 seconds")
@@ -128,9 +126,9 @@ def merge_stream(raw_rows: DataFrame, out_dir: str, checkpoint: str, available_n
 
 
 def current_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The newest finished version of the streamed current panel."""
-    dirs = _batch_dirs(spark, f"{out_dir}/current")
-    return spark.read.parquet(dirs[-1]) if dirs else spark.createDataFrame([], CURRENT_SCHEMA)
+    """The current panel as of the last committed micro-batch."""
+    cur = incremental.current_panel(spark, f"{out_dir}/current")
+    return cur if cur is not None else spark.createDataFrame([], CURRENT_SCHEMA)
 
 
 def raw_checks_stream(raw_rows: DataFrame, rules: list[quality.Rule], out_dir: str, checkpoint: str,
