@@ -455,3 +455,8 @@ def incremental_share_refresh(spark: SparkSession, tables_dir: str) -> DataFrame
     incremental.apply_new_runs(raw.where(F.col("run_id") < F.lit(newest)), state)
     incremental.apply_new_runs(raw, state)
     return incremental.share_mart(spark, state)
+
+
+def regional_share_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change of each region's share of world GDP since its previous share year."""
+    return diagnostics.regional_share_change(marts.regional_gdp_share(_staged(spark, tables_dir)))

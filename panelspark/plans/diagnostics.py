@@ -346,3 +346,15 @@ def region_spelling_variants(raw: DataFrame) -> DataFrame:
     w = Window.partitionBy("region_key")
     return g.select("region", "region_key", "rows", F.count(F.lit(1)).over(w).alias("variants"))
 
+
+
+def regional_share_change(share: DataFrame) -> DataFrame:
+    """Change of each region's share of world GDP since its previous share year, in percentage points.
+
+    The window runs per region over its share years (bounded by the calendar);
+    the first year of a region has no previous year and a NULL change.
+    """
+    w = Window.partitionBy("region").orderBy("year")
+    out = share.select("region", "year", "gdp_share", F.lag("year").over(w).alias("prev_year"),
+                       F.lag("gdp_share").over(w).alias("prev_share"))
+    return out.withColumn("change_pp", round_half_away(F.col("gdp_share") - F.col("prev_share"), 2))
