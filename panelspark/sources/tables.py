@@ -36,9 +36,8 @@ def shared_dir(spark: SparkSession) -> str:
         jd = spark.sparkContext._jsc.sc().getCheckpointDir()
         d = jd.get() if jd.isDefined() else None
     if not d:
-        d = tempfile.mkdtemp(prefix="panelspark-")
-        spark.sparkContext.setCheckpointDir(d)
-        spark.conf.set("spark.checkpoint.dir", d)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="panelspark-"))
+        d = spark.sparkContext._jsc.sc().getCheckpointDir().get()
     return d.rstrip("/")
 
 
