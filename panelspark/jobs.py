@@ -330,8 +330,18 @@ def load_reconciliation_by_run(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def load_new_landed_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows of landed files whose run is not yet in the raw panel (what an incremental load appends)."""
-    return ingest.new_run_rows(_lines(spark, tables_dir), _raw(spark, tables_dir))
+    """Rows of landed files whose run is not yet in the raw panel, appended once to the raw parts.
+
+    The appended parts and the record of loaded runs live in the shared work
+    folder; running this again appends nothing and returns the same rows.
+    """
+    state = _state(spark, tables_dir, "append", ("panel_raw", "landed_lines"))
+    raw_dir, manifest_dir = f"{state}/raw", f"{state}/loaded_runs"
+    ingest.append_new_runs(_lines(spark, tables_dir), raw_dir, manifest_dir, f"{state}/quarantine",
+                           loaded_raw=_raw(spark, tables_dir))
+    appended = ingest.read_appended_raw(spark, raw_dir, manifest_dir)
+    return appended if appended is not None else ingest.new_run_rows(_lines(spark, tables_dir),
+                                                                     _raw(spark, tables_dir))
 
 
 # --- revisions -----------------------------------------------------------------
