@@ -6,6 +6,7 @@ from panelspark.functions.columns import (
     RECODED_COUNTRY_TO,
     double_product,
     finite_or_null,
+    format_year,
     full_match,
     has_fraction,
     is_finite,
@@ -15,6 +16,7 @@ from panelspark.functions.columns import (
     round_half_away,
     scaled_product,
     to_int64,
+    year_diff,
     year_to_date,
 )
 
@@ -24,6 +26,7 @@ __all__ = [
     "RECODED_COUNTRY_TO",
     "double_product",
     "finite_or_null",
+    "format_year",
     "full_match",
     "has_fraction",
     "is_finite",
@@ -33,5 +36,6 @@ __all__ = [
     "round_half_away",
     "scaled_product",
     "to_int64",
+    "year_diff",
     "year_to_date",
 ]

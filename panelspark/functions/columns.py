@@ -63,6 +63,17 @@ def year_to_date(year: str | Column) -> Column:
     return F.make_date(col(year).cast("int"), F.lit(1), F.lit(1))
 
 
+def format_year(year: str | Column) -> Column:
+    """ISO text of 1 January of an integer year, zero-padded to four digits; NULL stays NULL."""
+    y = col(year)
+    return F.when(y.isNotNull(), F.format_string("%04d-01-01", y.cast("int")))
+
+
+def year_diff(end: str | Column, start: str | Column) -> Column:
+    """Difference in calendar years between two dates."""
+    return F.year(col(end)) - F.year(col(start))
+
+
 def scaled_product(rate: str | Column, size: str | Column, scale: int = POPULATION_UNIT) -> Column:
     """Total GDP in 64-bit integer arithmetic; with ANSI mode an overflow raises."""
     return col(rate).cast("long") * col(size).cast("long") * F.lit(scale).cast("long")

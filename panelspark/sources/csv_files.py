@@ -1,0 +1,85 @@
+"""Reading delivered CSV files directly into the typed raw columns.
+
+Spark's CSV reader takes the column names of all files from one header, so
+files whose columns come in another order would be bound by position. Here the
+files are grouped by their own header line first (the driver reads one line
+per file), each group is read with Spark's parallel CSV reader, and every
+column is then selected and cast by name, so a column can never slide into its
+neighbour's place.
+"""
+
+from __future__ import annotations
+
+import csv
+from collections import defaultdict
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from panelspark.schemas import RAW
+
+_NUMBER_TYPES = {"year": "bigint", "pop": "double", "gdppc": "double"}
+
+
+def _files(spark: SparkSession, path: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = []
+    it = fs.listFiles(p, True)
+    while it.hasNext():
+        st = it.next()
+        name = st.getPath().getName()
+        if not name.startswith(("_", ".")):
+            out.append(st.getPath().toString())
+    return sorted(out)
+
+
+def _header(spark: SparkSession, file: str) -> tuple[str, ...]:
+    """The column names of one file's first line (byte-order mark and carriage return removed)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(file)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(p), "UTF-8"))
+    try:
+        first = reader.readLine() or ""
+    finally:
+        reader.close()
+    first = first.removeprefix("\ufeff").removesuffix("\r")
+    return tuple(next(csv.reader([first]), []))
+
+
+def _typed(text: DataFrame) -> DataFrame:
+    text = text.toDF(*[c.removeprefix("\ufeff") for c in text.columns])
+    present = set(text.columns)
+    cols = []
+    for f in RAW.fields:
+        c = F.col(f"`{f.name}`") if f.name in present else F.lit(None).cast("string")
+        cols.append((c.try_cast(_NUMBER_TYPES[f.name]) if f.name in _NUMBER_TYPES else c).alias(f.name))
+    return text.select(*cols)
+
+
+def read_csv_typed(spark: SparkSession, path: str) -> DataFrame:
+    """The six raw columns of the CSV files at ``path``, bound by each file's header; an empty field is NULL.
+
+    A numeric field that does not parse becomes NULL (``try_cast``); use the
+    landed-lines loader when such lines must be quarantined with a reason.
+    """
+    groups: dict[tuple[str, ...], list[str]] = defaultdict(list)
+    for f in _files(spark, path):
+        groups[_header(spark, f)].append(f)
+    if not groups:
+        return spark.createDataFrame([], RAW)
+    parts = [
+        _typed(spark.read.option("header", True).option("inferSchema", False).option("mode", "PERMISSIVE")
+               .option("encoding", "UTF-8").csv(files))
+        for files in groups.values()
+    ]
+    return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+def load_replace(spark: SparkSession, path: str, table_path: str) -> DataFrame:
+    """Load the CSV files at ``path`` into the raw table at ``table_path``, replacing it whole."""
+    read_csv_typed(spark, path).write.mode("overwrite").parquet(table_path)
+    return spark.read.parquet(table_path)
