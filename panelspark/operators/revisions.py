@@ -97,7 +97,9 @@ def revisions_by_run(raw: DataFrame) -> DataFrame:
     window over the key, which stays small (one entry per run touching the key).
     """
     cells = raw.groupBy(*KEY, "run_id", "loaded_at").agg(F.count(F.lit(1)).alias("_n"))
-    per_run = Window.partitionBy(*KEY, "run_id")
+    # All windows are partitioned by the key alone, so the cells shuffle once more; the
+    # per-run values use a range frame over the run's own peers (same run_id).
+    per_run = Window.partitionBy(*KEY).orderBy("run_id").rangeBetween(0, 0)
     per_key = Window.partitionBy(*KEY)
     g = cells.withColumn("_run_max", F.max("loaded_at").over(per_run)).withColumn(
         "_run_min", F.min("loaded_at").over(per_run))
