@@ -116,14 +116,18 @@ def apply_rows(rows: DataFrame, state: str, step: int, with_share: bool = False)
         before = prev_current.join(touched, prev_current["year"].eqNullSafe(touched["year"]), "left_semi")
         updated = revisions.upsert_current(before.select(*revisions.CURRENT_COLUMNS, "versions"), incoming)
     cur_path = f"{state}/current/step={step}"
-    updated.write.mode("overwrite").partitionBy("year").parquet(cur_path)
+    # Range partitioning on (year, code) gives each task a run of consecutive years, so a
+    # step writes about one file per task plus one per year rather than tasks x years,
+    # and a large year is still split across tasks by code.
+    updated.repartitionByRange("year", "countrycode").write.mode("overwrite").partitionBy("year").parquet(cur_path)
 
     if with_share:
         rewritten = spark.read.parquet(cur_path)
         staged = marts.stage(rewritten.select(*revisions.RAW_ALL))
         share = marts.regional_gdp_share(staged).select(
             "region", F.year("year").cast("bigint").alias("year"), "gdp", "world_gdp", "gdp_share")
-        share.write.mode("overwrite").partitionBy("year").parquet(f"{state}/share/step={step}")
+        share.repartitionByRange("year", "region").write.mode("overwrite").partitionBy("year").parquet(
+            f"{state}/share/step={step}")
 
     step_years = touched.select(F.col("year").alias("key"), F.lit(step).alias("step"))
     if years_before is not None:
