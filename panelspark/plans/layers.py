@@ -15,6 +15,9 @@ from panelspark.plans import marts
 LAYER_ORDER = ("raw", "staging", "growth", "share", "bubble")
 MARTS = ("growth", "share", "bubble")
 
+# Row order in which each report table is stored (and read by its consumers).
+MART_ORDER = {"growth": ["year", "region"], "share": ["year", "region"], "bubble": ["country", "year"]}
+
 # Raw columns the raw checks see, in their delivered names.
 RAW_CHECKED = ("countrycode", "country", "region", "year", "pop", "gdppc")
 

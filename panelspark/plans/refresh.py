@@ -1,7 +1,7 @@
 """Full and partial refreshes: raw, staging and the three marts, each checked before the next.
 
 A refresh writes every layer table whole into its own folder under a state
-folder, with the rows breaking a row-level rule of raw or staging beside it,
+folder (staging clustered by code and year, each mart in its report order), with the rows breaking a row-level rule of raw or staging beside it,
 then evaluates that layer's declared rules on the written table. A
 layer runs only when no blocking rule of an earlier layer failed (raw, then
 staging, then the marts, which depend on staging alone); a blocked layer's
@@ -98,7 +98,8 @@ def run_layers(spark: SparkSession, state: str, rules: DataFrame, raw: DataFrame
         else:
             built = layers.build_marts(staging)
             for layer in layers.MARTS:
-                t = _table(spark, f"{state}/{layer}", lambda layer=layer: built[layer])
+                t = _table(spark, f"{state}/{layer}", lambda layer=layer: built[layer],
+                           lambda df, p, layer=layer: tables.write_clustered(df, p, layers.MART_ORDER[layer]))
                 reports.append(_report(spark, state, layer, t, rules))
                 if stop_after == layer:
                     raise Stopped(layer)

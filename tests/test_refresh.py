@@ -79,3 +79,24 @@ def test_restart_equals_one_run(spark, tmp_path, stop_after):
     landed = spark.read.parquet(*[p for p in tables.list_dirs(spark, f"{two}/landing")
                                   if tables.is_complete(spark, p)])
     assert landed.count() == 5
+
+
+def test_tables_are_stored_in_report_order(spark, tmp_path):
+    from panelspark.plans import layers
+
+    _, _, _, rules = _inputs(spark)
+    raw = spark.read.parquet(f"{data_dir('sf0.01')}/panel_raw.parquet").where(F.col("countrycode").isNotNull())
+    state = str(tmp_path / "state")
+    refresh.refresh_from_staging(spark, raw, rules.where(~F.col("blocking")), state)
+    for layer, keys in {**layers.MART_ORDER, "staging": ["country_code", "year"]}.items():
+        df = spark.read.parquet(f"{state}/{layer}").withColumn("_file", F.input_file_name())
+        files = {}
+        for r in df.select("_file", *keys).collect():
+            files.setdefault(r._file, []).append(tuple((v is not None, v) for v in r[1:]))
+        spans = []
+        for f in sorted(files):
+            rows = files[f]
+            assert rows == sorted(rows), f"{layer}: rows of a file out of order"
+            spans.append((rows[0], rows[-1]))
+        for (_, hi), (lo, _) in zip(spans, spans[1:]):
+            assert hi <= lo, f"{layer}: files overlap"
