@@ -15,6 +15,7 @@ RAW_DDL = ("countrycode string, country string, region string, year bigint, pop
 
 
 def test_canonical_names_pick_the_most_common_normal_form(spark):
+    # Made-up spellings for the test.
     nfd = unicodedata.normalize("NFD", "Åland")
     rows = [
         ("AAA", "Åland", "East", 2000, 1, 1),
@@ -36,6 +37,7 @@ def test_canonical_names_pick_the_most_common_normal_form(spark):
 
 
 def test_region_spelling_variants_share_a_key(spark):
+    # Made-up region spellings for the test.
     nfd = unicodedata.normalize("NFD", "Ötzal Uplands")
     rows = [("A", "x", r, 2000, 1.0, 1.0, 1, None) for r in
             ["Ötzal Uplands", nfd, "ötzal  uplands ", "Ötzal Uplands", "Grosse Strasse", "GROSSE STRASSE", None]]

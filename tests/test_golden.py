@@ -7,6 +7,7 @@ import pytest
 from panelspark.operators import quality
 from panelspark.plans import marts
 
+# A made-up 12-row panel for the test, with results worked out by hand.
 GOLDEN = [
     ("AAA", "Aland", "East", 1957, 10.0, 100.0),
     ("AAA", "Aland", "East", 1960, 10.0, 200.0),

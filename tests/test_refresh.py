@@ -51,6 +51,7 @@ def test_clean_panel_builds_all_layers(spark, tmp_path):
 def test_restart_equals_one_run(spark, tmp_path, stop_after):
     _, _, _, rules = _inputs(spark)
     raw = spark.createDataFrame(GOLDEN, RAW_DDL)
+    # A made-up landed file and landing run for the test.
     lines = spark.createDataFrame([(9, 1, "countrycode,country,region,year,pop,gdppc"),
                                    (9, 2, "AAA,Aland,East,1966,10,400"),
                                    (9, 3, "AAA,Aland,East,19x6,10,400"),

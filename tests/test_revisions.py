@@ -54,6 +54,7 @@ def test_distinct_rows_sum_to_input(spark, raw_rows):
 
 
 def test_earlier_rows_change_only_versions(spark):
+    # Made-up deliveries for the test.
     t0 = datetime(2025, 1, 1)
     rows = [("AAA", "A", "East", 2000, 1.0, 10.0, 1, t0), ("AAA", "A", "East", 2000, 2.0, float("nan"), 2, t0),
             (None, None, None, None, None, None, 3, t0)]
@@ -93,6 +94,7 @@ def test_as_of_laws(spark, raw_rows):
 
 
 def test_revisions_by_run_brute_force(spark):
+    # Made-up deliveries for the test.
     t = datetime(2025, 1, 1)
     rows = [
         ("AAA", "A", "E", 2000, 1.0, 1.0, 1, t),
