@@ -23,29 +23,48 @@ def _staged(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.stage(read_table(spark, tables_dir, "panel_raw"))
 
 
+def _publish(spark: SparkSession, tables_dir: str, name: str, df: DataFrame, order: list[str] | None = None,
+             inputs: tuple[str, ...] = ("panel_raw",)) -> DataFrame:
+    """Replace the table ``name`` (stored in ``order`` when given) and return it as written.
+
+    Tables go into a folder of the shared work folder keyed by the input files,
+    so tables built from other inputs are never replaced by this one.
+    """
+    path = f"{_state(spark, tables_dir, 'tables', inputs)}/{name}"
+    if order:
+        tables.write_clustered(df, path, order)
+    else:
+        tables.write_replace(df, path)
+    return spark.read.parquet(path)
+
+
 def stage_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Staging table built from the raw panel (one row per raw row)."""
-    return _staged(spark, tables_dir)
+    """Staging built from the raw panel (one row per raw row), stored clustered by code and year."""
+    return _publish(spark, tables_dir, "staging", _staged(spark, tables_dir), ["country_code", "year"])
 
 
 def regional_gdp_growth_forward(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Dense yearly regional GDP, gaps carried forward, edges zero."""
-    return marts.regional_gdp_growth(_staged(spark, tables_dir), "forward")
+    """Dense yearly regional GDP, gaps carried forward, edges zero; stored by year and region."""
+    return _publish(spark, tables_dir, "growth", marts.regional_gdp_growth(_staged(spark, tables_dir), "forward"),
+                    layers.MART_ORDER["growth"])
 
 
 def regional_gdp_growth_linear(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Dense yearly regional GDP, gaps filled on straight lines, edges zero."""
-    return marts.regional_gdp_growth(_staged(spark, tables_dir), "linear")
+    """Dense yearly regional GDP, gaps filled on straight lines, edges zero; stored by year and region."""
+    return _publish(spark, tables_dir, "growth_linear",
+                    marts.regional_gdp_growth(_staged(spark, tables_dir), "linear"), layers.MART_ORDER["growth"])
 
 
 def regional_gdp_share(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Regional GDP, world GDP and share per year from 1960."""
-    return marts.regional_gdp_share(_staged(spark, tables_dir))
+    """Regional GDP, world GDP and share per year from 1960; stored by year and region."""
+    return _publish(spark, tables_dir, "share", marts.regional_gdp_share(_staged(spark, tables_dir)),
+                    layers.MART_ORDER["share"])
 
 
 def gdp_bubble_map(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-country, per-year total GDP for a map."""
-    return marts.gdp_bubble_map(_staged(spark, tables_dir))
+    """Per-country, per-year total GDP for a map; stored by country and year."""
+    return _publish(spark, tables_dir, "bubble", marts.gdp_bubble_map(_staged(spark, tables_dir)),
+                    layers.MART_ORDER["bubble"])
 
 
 def country_peak_gdp(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,14 +126,16 @@ def bubble_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def invalid_raw_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw rows breaking at least one raw rule, with the rule ids."""
-    return layers.invalid_rows(read_table(spark, tables_dir, "panel_raw"), _rules(spark, tables_dir), "raw")
+    """Raw rows breaking at least one raw rule, with the rule ids; written beside the raw table."""
+    bad = layers.invalid_rows(read_table(spark, tables_dir, "panel_raw"), _rules(spark, tables_dir), "raw")
+    return _publish(spark, tables_dir, "raw_invalid", bad, inputs=("panel_raw", "check_rules"))
 
 
 def invalid_staging_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Staged rows breaking at least one row-level staging rule, with the rule ids."""
-    return layers.invalid_rows(_staged(spark, tables_dir), _rules(spark, tables_dir), "staging",
-                               ("not_null", "positive", "min", "max", "forbidden_value", "pattern"))
+    """Staged rows breaking at least one row-level staging rule, with the rule ids; written beside staging."""
+    bad = layers.invalid_rows(_staged(spark, tables_dir), _rules(spark, tables_dir), "staging",
+                              ("not_null", "positive", "min", "max", "forbidden_value", "pattern"))
+    return _publish(spark, tables_dir, "staging_invalid", bad, inputs=("panel_raw", "check_rules"))
 
 
 def invalid_check_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -310,13 +331,14 @@ def retry_unfinished_landings(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def load_raw_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows parsed from every landed file; written (replacing) with the quarantine beside it."""
-    out = ingest.load_raw_table(_lines(spark, tables_dir), ingest.layer_dir(spark))
+    out = ingest.load_raw_table(_lines(spark, tables_dir), _state(spark, tables_dir, "tables", ("landed_lines",)))
     return spark.read.parquet(out["raw"])
 
 
 def quarantine_malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed lines that cannot become raw rows, with the reason."""
-    return landed.quarantine_malformed(_lines(spark, tables_dir))
+    """Landed lines that cannot become raw rows, with the reason; written beside the raw table."""
+    return _publish(spark, tables_dir, "quarantine", landed.quarantine_malformed(_lines(spark, tables_dir)),
+                    inputs=("landed_lines",))
 
 
 def landed_file_schemas(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -348,8 +370,14 @@ def load_new_landed_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_panel_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current panel: one row per country and year with its latest loaded version."""
-    return revisions.merge_current(_raw(spark, tables_dir))
+    """The current panel: one row per country and year with its latest loaded version.
+
+    Runs not merged yet are upserted into the stored current table (by year);
+    runs already merged are skipped, so merging the same rows again changes nothing.
+    """
+    state = _state(spark, tables_dir, "current", ("panel_raw",))
+    incremental.apply_new_runs(_raw(spark, tables_dir), state, with_share=False)
+    return incremental.current_panel(spark, state)
 
 
 def distinct_raw_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -385,9 +413,7 @@ def revisions_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stage_current_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staging built from the merged current panel; written clustered by code and year."""
     staged = marts.stage(revisions.merge_current(_raw(spark, tables_dir)))
-    path = f"{ingest.layer_dir(spark)}/staging"
-    tables.write_clustered(staged, path, ["country_code", "year"])
-    return spark.read.parquet(path)
+    return _publish(spark, tables_dir, "current_staging", staged, ["country_code", "year"])
 
 
 # --- refreshes ------------------------------------------------------------------

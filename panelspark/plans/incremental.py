@@ -77,7 +77,7 @@ def share_mart(spark: SparkSession, state: str) -> DataFrame | None:
     return stored.select("region", marts.year_to_date("year").alias("year"), "gdp", "world_gdp", "gdp_share")
 
 
-def apply_new_runs(raw: DataFrame, state: str) -> int | None:
+def apply_new_runs(raw: DataFrame, state: str, with_share: bool = True) -> int | None:
     """Merge the runs of ``raw`` not applied yet and rewrite the touched years; returns the committed step."""
     spark = raw.sparkSession
     last = _latest_step(spark, state)
@@ -87,7 +87,7 @@ def apply_new_runs(raw: DataFrame, state: str) -> int | None:
         fresh = raw.join(runs_before, "run_id", "left_anti")
     if fresh.limit(1).count() == 0:
         return last
-    return apply_rows(fresh, state, 0 if last is None else last + 1, with_share=True)
+    return apply_rows(fresh, state, 0 if last is None else last + 1, with_share=with_share)
 
 
 def apply_rows(rows: DataFrame, state: str, step: int, with_share: bool = False) -> int:
