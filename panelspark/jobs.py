@@ -372,10 +372,10 @@ def load_new_landed_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merge_panel_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current panel: one row per country and year with its latest loaded version.
 
-    Runs not merged yet are upserted into the stored current table (by year);
+    Runs not merged yet are upserted into the stored current table (by year and key bucket);
     runs already merged are skipped, so merging the same rows again changes nothing.
     """
-    state = _state(spark, tables_dir, "current", ("panel_raw",))
+    state = _state(spark, tables_dir, "current-cells", ("panel_raw",))
     incremental.apply_new_runs(_raw(spark, tables_dir), state, with_share=False)
     return incremental.current_panel(spark, state)
 
@@ -463,7 +463,7 @@ def stream_load_raw_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_merge_panel_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current panel kept up to date from raw rows read as a stream."""
-    out = _state(spark, tables_dir, "stream-merge", ("panel_raw",))
+    out = _state(spark, tables_dir, "stream-merge-cells", ("panel_raw",))
     q = stream_jobs.merge_stream(_stream_of(spark, tables_dir, "panel_raw"), out, f"{out}/_checkpoint")
     q.awaitTermination()
     return stream_jobs.current_table(spark, out)
@@ -485,7 +485,7 @@ def incremental_share_refresh(spark: SparkSession, tables_dir: str) -> DataFrame
     The runs before the newest one are applied as a first step, then the newest
     run as a second step that rewrites only the years it touches.
     """
-    state = _state(spark, tables_dir, "incremental-share", ("panel_raw",))
+    state = _state(spark, tables_dir, "share-cells", ("panel_raw",))
     raw = _raw(spark, tables_dir)
     newest = raw.agg(F.max("run_id")).first()[0]
     incremental.apply_new_runs(raw.where(F.col("run_id") < F.lit(newest)), state)

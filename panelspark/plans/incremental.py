@@ -1,19 +1,26 @@
 """Incremental upkeep of the current panel and the share mart.
 
-New delivering runs are merged into the current panel, and the share mart is
-rewritten only for the years whose keys they touch; every other year keeps its
-stored rows. Both tables are stored by year, one folder per (step, year):
-
-    state/current/step=<n>/year=<y>/   the current panel rows of year y as of step n
-    state/share/step=<n>/year=<y>/     the share rows of year y as of step n
-    state/manifest/step=<n>/           (year, step) for every year, plus the applied runs
-
-Step n rewrites only the touched years and then writes its manifest, which
-says for each year which step holds its rows. A step counts once its manifest
-is complete; a step cut off before that is redone whole (same step number,
-same input), so a restart neither loses nor doubles anything. Reading a table
-joins its step folders with the small manifest, and Spark prunes the folders
-that the manifest does not name.
+New delivering runs are merged into the current panel, and only the stored
+cells their keys touch are rewritten; every other cell keeps its stored rows.
+The current panel is stored in cells of (year, key bucket), where the bucket is a
+hash of the country code, so a run revising a few countries of a large year
+rewrites those countries' buckets, not the whole year. The share mart needs the
+whole year (world totals), so it is stored and rewritten by year:
+
+    state/current/step=<n>/year=<y>/bucket=<b>/   current rows of cell (y, b) as of step n
+    state/share/step=<n>/year=<y>/                share rows of year y as of step n
+    state/manifest/step=<n>/                      the step holding every cell and year,
+                                                  the applied runs and the bucket count
+
+The bucket count is fixed by the first step from its rows per year, so a small
+panel keeps one bucket per year and a large one splits each year into up to
+``MAX_BUCKETS`` cells.
+
+Step n rewrites only the touched cells (and years, for the share) and then
+writes its manifest. A step counts once its manifest is complete; a step cut off
+before that is redone whole (same step number, same input), so a restart
+neither loses nor doubles anything. Reading a table joins its step folders with
+the small manifest, and Spark prunes the folders that the manifest does not name.
 
 Runs already recorded in the manifest are never applied again, so applying the
 same runs twice changes nothing, and since the merge is a ``max`` with added
@@ -22,6 +29,7 @@ counts, the order in which runs are applied does not matter.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +39,10 @@ from panelspark.sources import tables
 
 SHARE_COLUMNS = ["region", "year", "gdp", "world_gdp", "gdp_share"]
 
+# A first step aims at about this many current rows per (year, bucket) cell.
+ROWS_PER_BUCKET = 2_000_000
+MAX_BUCKETS = 1024
+
 
 def _steps(spark: SparkSession, state: str) -> list[int]:
     """Committed steps (those whose manifest is complete)."""
@@ -46,97 +58,149 @@ def _latest_step(spark: SparkSession, state: str) -> int | None:
     return max(steps) if steps else None
 
 
-def _manifest(spark: SparkSession, state: str, step: int) -> tuple[DataFrame, DataFrame]:
+def _manifest(spark: SparkSession, state: str, step: int) -> tuple[DataFrame, DataFrame, DataFrame, int]:
+    """(years, cells, runs, bucket count) recorded by the committed ``step``."""
     m = spark.read.parquet(f"{state}/manifest/step={step}")
     years = m.where(F.col("kind") == "year").select(F.col("key").alias("year"), F.col("step").alias("_step"))
+    cells = m.where(F.col("kind") == "cell").select(
+        F.col("key").alias("year"), "bucket", F.col("step").alias("_step"))
     runs = m.where(F.col("kind") == "run").select(F.col("key").alias("run_id"))
-    return years, runs
+    buckets = m.where(F.col("kind") == "buckets").select("key").first()[0]
+    return years, cells, runs, int(buckets)
+
+
+def _bucket(buckets: int):
+    """Key bucket of a row: a hash of its country code (NULL codes share one bucket)."""
+    return F.pmod(F.xxhash64("countrycode"), F.lit(buckets)).cast("int")
 
 
-def _stored(spark: SparkSession, state: str, table: str, years: DataFrame) -> DataFrame:
-    """The rows of ``table`` as of the manifest ``years`` (year, step)."""
+def _bucket_count(rows: DataFrame, rows_per_bucket: int) -> int:
+    """Smallest power of two that keeps a year's cells near ``rows_per_bucket`` rows."""
+    n, years = rows.agg(F.count(F.lit(1)), F.count_distinct("year")).first()
+    per_year = n / max(years, 1)
+    buckets = 1
+    while buckets < MAX_BUCKETS and per_year > buckets * rows_per_bucket:
+        buckets *= 2
+    return buckets
+
+
+def _same_cell(left: DataFrame, right: DataFrame):
+    cond = left["year"].eqNullSafe(right["year"])
+    if "bucket" in right.columns and "bucket" in left.columns:
+        cond = cond & (left["bucket"] == right["bucket"])
+    return cond
+
+
+def _stored(spark: SparkSession, state: str, table: str, parts: DataFrame) -> DataFrame:
+    """The rows of ``table`` held by the manifest ``parts`` (year, step, and bucket for the current panel)."""
     df = spark.read.parquet(f"{state}/{table}")
-    joined = df.join(years, df["year"].eqNullSafe(years["year"]) & (df["step"] == years["_step"]), "left_semi")
-    return joined.drop("step").withColumn("year", F.col("year").cast("bigint"))
+    joined = df.join(parts, _same_cell(df, parts) & (df["step"] == parts["_step"]), "left_semi")
+    return joined.drop("step", "bucket").withColumn("year", F.col("year").cast("bigint"))
 
 
 def current_panel(spark: SparkSession, state: str) -> DataFrame | None:
     step = _latest_step(spark, state)
     if step is None:
         return None
-    years, _ = _manifest(spark, state, step)
-    return _stored(spark, state, "current", years).select(*revisions.CURRENT_COLUMNS, "versions")
+    _, cells, _, _ = _manifest(spark, state, step)
+    return _stored(spark, state, "current", cells).select(*revisions.CURRENT_COLUMNS, "versions")
 
 
 def share_mart(spark: SparkSession, state: str) -> DataFrame | None:
     step = _latest_step(spark, state)
     if step is None:
         return None
-    years, _ = _manifest(spark, state, step)
+    years, _, _, _ = _manifest(spark, state, step)
     stored = _stored(spark, state, "share", years)
     return stored.select("region", marts.year_to_date("year").alias("year"), "gdp", "world_gdp", "gdp_share")
 
 
-def apply_new_runs(raw: DataFrame, state: str, with_share: bool = True) -> int | None:
-    """Merge the runs of ``raw`` not applied yet and rewrite the touched years; returns the committed step."""
+def apply_new_runs(raw: DataFrame, state: str, with_share: bool = True,
+                   rows_per_bucket: int = ROWS_PER_BUCKET) -> int | None:
+    """Merge the runs of ``raw`` not applied yet and rewrite the touched cells; returns the committed step."""
     spark = raw.sparkSession
     last = _latest_step(spark, state)
     fresh = raw
     if last is not None:
-        _, runs_before = _manifest(spark, state, last)
+        _, _, runs_before, _ = _manifest(spark, state, last)
         fresh = raw.join(runs_before, "run_id", "left_anti")
     if fresh.limit(1).count() == 0:
         return last
-    return apply_rows(fresh, state, 0 if last is None else last + 1, with_share=with_share)
+    return apply_rows(fresh, state, 0 if last is None else last + 1, with_share=with_share,
+                      rows_per_bucket=rows_per_bucket)
 
 
-def apply_rows(rows: DataFrame, state: str, step: int, with_share: bool = False) -> int:
+def apply_rows(rows: DataFrame, state: str, step: int, with_share: bool = False,
+               rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
     """Merge raw ``rows`` into the stored current panel as step ``step`` (greater than every committed step).
 
-    Only the years present in ``rows`` are read back and rewritten. When
-    ``with_share`` is set, the share rows of those years are rebuilt too. The
-    manifest written last records every year's step and the runs applied so far.
-    A step that is already committed is left as it is, so re-running it changes
-    nothing.
+    Only the (year, bucket) cells present in ``rows`` are read back and
+    rewritten. When ``with_share`` is set, the share rows of the touched years
+    are rebuilt from those years' current rows. The manifest written last
+    records every cell's and year's step, the runs applied so far and the bucket
+    count. A step that is already committed is left as it is, so re-running it
+    changes nothing.
     """
     spark = rows.sparkSession
     if tables.is_complete(spark, f"{state}/manifest/step={step}"):
         return step
     committed = [s for s in _steps(spark, state) if s < step]
     last = max(committed) if committed else None
-    years_before = runs_before = None
-    if last is not None:
-        years_before, runs_before = _manifest(spark, state, last)
-    touched = rows.select("year").distinct()
-    incoming = rows.select(*revisions.RAW_ALL)
-    if last is None:
-        updated = revisions.merge_current(incoming)
-    else:
-        prev_current = _stored(spark, state, "current", years_before)
-        before = prev_current.join(touched, prev_current["year"].eqNullSafe(touched["year"]), "left_semi")
-        updated = revisions.upsert_current(before.select(*revisions.CURRENT_COLUMNS, "versions"), incoming)
-    cur_path = f"{state}/current/step={step}"
-    # Range partitioning on (year, code) gives each task a run of consecutive years, so a
-    # step writes about one file per task plus one per year rather than tasks x years,
-    # and a large year is still split across tasks by code.
-    updated.repartitionByRange("year", "countrycode").write.mode("overwrite").partitionBy("year").parquet(cur_path)
-
-    if with_share:
-        rewritten = spark.read.parquet(cur_path)
-        staged = marts.stage(rewritten.select(*revisions.RAW_ALL))
-        share = marts.regional_gdp_share(staged).select(
-            "region", F.year("year").cast("bigint").alias("year"), "gdp", "world_gdp", "gdp_share")
-        share.repartitionByRange("year", "region").write.mode("overwrite").partitionBy("year").parquet(
-            f"{state}/share/step={step}")
-
-    step_years = touched.select(F.col("year").alias("key"), F.lit(step).alias("step"))
-    if years_before is not None:
-        kept = years_before.join(touched, years_before["year"].eqNullSafe(touched["year"]), "left_anti")
-        step_years = kept.select(F.col("year").alias("key"), F.col("_step").alias("step")).unionByName(step_years)
-    run_rows = rows.select(F.col("run_id").alias("key")).distinct().withColumn("step", F.lit(step))
-    if runs_before is not None:
-        run_rows = runs_before.select(F.col("run_id").alias("key"), F.lit(step).alias("step")).unionByName(run_rows)
-    manifest = step_years.withColumn("kind", F.lit("year")).unionByName(
-        run_rows.distinct().withColumn("kind", F.lit("run")))
-    manifest.coalesce(1).write.mode("overwrite").parquet(f"{state}/manifest/step={step}")
+    years_before = cells_before = runs_before = None
+    # The incoming rows feed the bucket count, the touched cells, the merge and the run list.
+    rows = rows.select(*revisions.RAW_ALL).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if last is None:
+            buckets = _bucket_count(rows, rows_per_bucket)
+        else:
+            years_before, cells_before, runs_before, buckets = _manifest(spark, state, last)
+        incoming = rows.withColumn("bucket", _bucket(buckets))
+        touched = incoming.select("year", "bucket").distinct()
+        touched_years = touched.select("year").distinct()
+        if last is None:
+            updated = revisions.merge_current(rows)
+        else:
+            before = _stored(spark, state, "current", cells_before.join(touched, _same_cell(cells_before, touched),
+                                                                         "left_semi"))
+            updated = revisions.upsert_current(before.select(*revisions.CURRENT_COLUMNS, "versions"), rows)
+        # Range partitioning on (year, bucket, code) gives each task a run of consecutive
+        # cells, so a step writes about one file per task plus one per cell rather than
+        # tasks x cells, and a large cell is still split across tasks by code.
+        updated.withColumn("bucket", _bucket(buckets)).repartitionByRange("year", "bucket", "countrycode") \
+            .write.mode("overwrite").partitionBy("year", "bucket").parquet(f"{state}/current/step={step}")
+
+        cells_now = touched.select("year", "bucket", F.lit(step).alias("_step"))
+        if cells_before is not None:
+            cells_now = cells_before.join(touched, _same_cell(cells_before, touched), "left_anti") \
+                .unionByName(cells_now)
+        years_now = touched_years.select("year", F.lit(step).alias("_step"))
+        if years_before is not None:
+            years_now = years_before.join(touched_years, _same_cell(years_before, touched_years), "left_anti") \
+                .unionByName(years_now)
+
+        if with_share:
+            # A touched year's share needs all of its cells: the rewritten ones and the kept ones.
+            year_cells = cells_now.join(touched_years, _same_cell(cells_now, touched_years), "left_semi")
+            year_rows = _stored(spark, state, "current", year_cells)
+            staged = marts.stage(year_rows.select(*revisions.RAW_ALL))
+            share = marts.regional_gdp_share(staged).select(
+                "region", F.year("year").cast("bigint").alias("year"), "gdp", "world_gdp", "gdp_share")
+            share.repartitionByRange("year", "region").write.mode("overwrite").partitionBy("year").parquet(
+                f"{state}/share/step={step}")
+
+        run_rows = rows.select(F.col("run_id").alias("key")).distinct().withColumn("step", F.lit(step))
+        if runs_before is not None:
+            run_rows = runs_before.select(F.col("run_id").alias("key"), F.lit(step).alias("step")) \
+                .unionByName(run_rows).distinct()
+        no_bucket = F.lit(None).cast("int").alias("bucket")
+        manifest = years_now.select(F.col("year").alias("key"), no_bucket, F.col("_step").alias("step"),
+                                    F.lit("year").alias("kind")) \
+            .unionByName(cells_now.select(F.col("year").alias("key"), "bucket", F.col("_step").alias("step"),
+                                          F.lit("cell").alias("kind"))) \
+            .unionByName(run_rows.select("key", no_bucket, "step", F.lit("run").alias("kind"))) \
+            .unionByName(spark.range(1).select(F.lit(buckets).cast("bigint").alias("key"), no_bucket,
+                                               F.lit(step).alias("step"), F.lit("buckets").alias("kind")))
+        manifest.coalesce(1).write.mode("overwrite").parquet(f"{state}/manifest/step={step}")
+    finally:
+        rows.unpersist()
     return step

@@ -104,11 +104,12 @@ CURRENT_SCHEMA = ("countrycode string, year bigint, country string, region strin
 
 
 def merge_stream(raw_rows: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True,
-                 processing_time: str | None = None) -> StreamingQuery:
+                 processing_time: str | None = None,
+                 rows_per_bucket: int = incremental.ROWS_PER_BUCKET) -> StreamingQuery:
     """Start a stream that keeps the current panel under ``out_dir/current`` up to date.
 
-    The current panel is stored by year; each micro-batch reads back and rewrites
-    only the years its rows touch, as one step named by the batch id (see
+    The current panel is stored in (year, key bucket) cells; each micro-batch reads
+    back and rewrites only the cells its rows touch, as one step named by the batch id (see
     :mod:`panelspark.plans.incremental`). A batch that Spark re-runs after a
     failure finds its step either committed (and leaves it) or unfinished (and
     redoes it whole from the same previous step), so no version is lost or
@@ -118,7 +119,8 @@ def merge_stream(raw_rows: DataFrame, out_dir: str, checkpoint: str, available_n
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         if batch.limit(1).count() > 0:
-            incremental.apply_rows(batch.select(*revisions.RAW_ALL), state, batch_id)
+            incremental.apply_rows(batch.select(*revisions.RAW_ALL), state, batch_id,
+                                   rows_per_bucket=rows_per_bucket)
 
     w = raw_rows.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time or "30 seconds")

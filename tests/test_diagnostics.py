@@ -2,6 +2,8 @@
 
 import unicodedata
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from conftest import as_bag, data_dir
@@ -60,14 +62,15 @@ def test_approximate_entities_are_exact_on_small_groups(spark):
     assert j.where(F.abs(F.col("entities") - F.col("exact")) > 0.05 * F.col("exact")).count() == 0
 
 
-def test_incremental_share_is_order_free_and_idempotent(spark, tmp_path):
+@pytest.mark.parametrize("rows_per_bucket", [incremental.ROWS_PER_BUCKET, 200])
+def test_incremental_share_is_order_free_and_idempotent(spark, tmp_path, rows_per_bucket):
     raw = spark.read.parquet(f"{data_dir('odd')}/panel_raw.parquet")
     want = as_bag(marts.regional_gdp_share(marts.stage(revisions.merge_current(raw))).collect())
     runs = sorted(r.run_id for r in raw.select("run_id").distinct().collect())
     for name, order in (("forward", runs), ("backward", runs[::-1])):
         state = str(tmp_path / name)
         for run in order:
-            incremental.apply_new_runs(raw.where(F.col("run_id") == run), state)
+            incremental.apply_new_runs(raw.where(F.col("run_id") == run), state, rows_per_bucket=rows_per_bucket)
         incremental.apply_new_runs(raw, state)  # everything already applied: no new step
         assert as_bag(incremental.share_mart(spark, state).collect()) == want
         cur = incremental.current_panel(spark, state)

@@ -8,6 +8,7 @@ import pytest
 
 from conftest import as_bag, data_dir
 from panelspark.operators import quality, revisions
+from panelspark.plans import incremental
 from panelspark.sources import landed
 from panelspark.streaming import jobs as stream
 
@@ -50,7 +51,8 @@ def test_load_stream_equals_batch_with_late_headers_and_restart(spark, tmp_path)
     assert as_bag(q.collect()) == as_bag(landed.quarantine_malformed(batch_lines).collect())
 
 
-def test_merge_stream_with_late_older_rows(spark, tmp_path):
+@pytest.mark.parametrize("rows_per_bucket", [incremental.ROWS_PER_BUCKET, 200])
+def test_merge_stream_with_late_older_rows(spark, tmp_path, rows_per_bucket):
     table = pq.read_table(f"{data_dir('odd')}/panel_raw.parquet")
     loaded = table.column("loaded_at").to_pylist()
     order = sorted(range(table.num_rows), key=lambda i: loaded[i], reverse=True)  # newest first
@@ -59,9 +61,9 @@ def test_merge_stream_with_late_older_rows(spark, tmp_path):
     src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     schema = spark.read.parquet(f"{data_dir('odd')}/panel_raw.parquet").schema
     write_parts(src, table, parts[:1])
-    stream.merge_stream(reader(spark, src, schema), out, ckpt).awaitTermination()
+    stream.merge_stream(reader(spark, src, schema), out, ckpt, rows_per_bucket=rows_per_bucket).awaitTermination()
     write_parts(src, table, parts[1:], start=1)
-    stream.merge_stream(reader(spark, src, schema), out, ckpt).awaitTermination()
+    stream.merge_stream(reader(spark, src, schema), out, ckpt, rows_per_bucket=rows_per_bucket).awaitTermination()
     want = revisions.merge_current(spark.read.parquet(f"{data_dir('odd')}/panel_raw.parquet"))
     assert as_bag(stream.current_table(spark, out).collect()) == as_bag(want.collect())
 
