@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.llm import language, near_duplicates, packing, quality, token_shards
+from panelspark.llm import decontamination, language, near_duplicates, packing, quality, suffix_tree, token_shards
 from panelspark.llm.graph import stored
 from panelspark.sources.tables import new_work_dir, read_table
 
@@ -53,3 +53,17 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = quality.fit_votes(measured)
     counts = [f"text_measures.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
     return measured.select("doc_id", *counts, quality.base_failed().alias("base_failed"), quality.kept(model).alias("kept"), model.posterior().alias("p_good"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every place where a document holds a benchmark item, also with other numbers, names or units."""
+    return decontamination.contaminated(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log10 probability of every document by a suffix tree learned from four fifths of the documents."""
+    docs = read_table(spark, tables_dir, "documents")
+    learned = F.crc32(F.col("doc_id").cast("string")) % 5 != 1
+    tree = suffix_tree.learn(docs.where(learned))
+    scores = suffix_tree.score(docs, tree, learned)
+    return scores.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", F.lit(tree.n_tokens).cast("long").alias("train_tokens"), "base_score", "score")
