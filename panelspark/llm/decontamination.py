@@ -10,14 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.llm.graph import stored
+from panelspark.llm.graph import bounded, stored
 
 WINDOW = 8
 #: Windows with fewer ordinary words than this say too little to match.
 MIN_LITERALS = 4
-#: Up to this many rows are sent to every task; beyond, both sides of a join are shuffled.
-BROADCAST_ROWS = 1_000_000
-
 MARKS = ".,;:!?\"'()[]"
 UNITS = ("mm", "cm", "m", "km", "g", "kg", "mg", "t", "ml", "l", "s", "min", "h", "days", "hours", "minutes", "miles", "feet", "inches", "pounds", "dollars", "euros", "percent", "%", "$", "€")
 
@@ -53,11 +50,6 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5)
     return both.where(consistent).groupBy("doc_id", "item_id", "start").agg(F.max("share").alias("share"), F.max(verbatim).alias("verbatim"))
 
 
-def bounded(rows: DataFrame) -> DataFrame:
-    """Mark stored rows to be sent to every task if they are few enough."""
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
-
-
 def _with_template(rows: DataFrame) -> DataFrame:
     """Add ``_words`` (outer punctuation stripped) and ``_template``, a number for each word.
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.llm import decontamination, language, near_duplicates, packing, quality, suffix_tree, token_shards
+from panelspark.llm import decontamination, html_text, language, licenses, near_duplicates, packing, quality, suffix_tree, token_shards
 from panelspark.llm.graph import stored
 from panelspark.sources.tables import new_work_dir, read_table
 
@@ -67,3 +67,13 @@ def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     tree = suffix_tree.learn(docs.where(learned))
     scores = suffix_tree.score(docs, tree, learned)
     return scores.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", F.lit(tree.n_tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.main_texts(read_table(spark, tables_dir, "pages"))
+
+
+def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every license notice in the documents, with its place and how much of the known wording is there."""
+    return licenses.license_notices(read_table(spark, tables_dir, "documents"))

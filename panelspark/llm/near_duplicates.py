@@ -17,13 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.llm.graph import connected_components, stored
+from panelspark.llm.graph import bounded, connected_components, stored
 from panelspark.llm.text_arrays import combined, mix, span_hashes, text_chunks, word_spans
 
 #: Sets that are compared with each other in one step; larger candidate groups are compared block by block.
 SETS_AT_ONCE = 1500
-#: Up to this many ids of candidates are sent to every task; beyond, they are joined by a shuffle.
-BROADCAST_IDS = 1_000_000
 
 
 def similar_documents(docs: DataFrame, shingle_words: int = 4, percent: int = 85) -> DataFrame:
@@ -60,7 +58,7 @@ def _verified(docs: DataFrame, candidates: DataFrame, k: int, percent: int) -> D
     candidates = candidates.join(sizes, "cluster").withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
     candidates = stored(candidates, "candidate-sets")
     n = candidates.count()
-    chosen = candidates if n > BROADCAST_IDS else F.broadcast(candidates)
+    chosen = bounded(candidates)
     texts = docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["first_doc"])).select("node", "cluster", "copies", "block", "blocks", "text")
     sets = texts.mapInArrow(partial(_shingle_rows, k=k), "node long, cluster long, copies long, block long, blocks long, shingles binary")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
