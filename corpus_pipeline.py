@@ -27,8 +27,10 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that are too short, mostly repetition or probably bad by the rules' votes."""
-    measured = stored(quality.measured(docs), "measured")
-    return measured.where(quality.kept(quality.fit_votes(measured))).select(*docs.columns)
+    key = F.xxhash64("doc_id", "text").alias("key")
+    measured = stored(quality.measured(docs.select("text", key)).drop("text"), "measured")
+    rejected = stored(measured.where(~quality.kept(quality.fit_votes(measured))).select("key").distinct(), "rejected")
+    return docs.withColumn("_key", key).join(bounded(rejected.withColumnRenamed("key", "_key")), "_key", "left_anti").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

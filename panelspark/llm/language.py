@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelspark.llm.graph import bounded, stored
 from panelspark.llm.text_arrays import Texts, text_chunks
 
 DIMENSIONS = 1024
@@ -85,7 +86,8 @@ def learn_profiles(docs: DataFrame, texts_per_language: int = 2000) -> dict[str,
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     known = docs.where("lang is not null and text is not null")
     chosen = known.select("doc_id", "lang").withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= texts_per_language)
-    rows = known.select("doc_id", "text").join(chosen.select("doc_id", "lang").distinct(), "doc_id").select("lang", "text")
+    chosen = bounded(stored(chosen.select("doc_id", "lang").distinct(), "language-examples"))
+    rows = known.select("doc_id", "text").join(chosen, "doc_id").select("lang", "text")
     parts = rows.mapInArrow(_summed_profiles, "lang string, dimension int, value double")
     found: dict[str, np.ndarray] = {}
     for r in parts.groupBy("lang", "dimension").agg(F.sum("value").alias("value")).collect():  # languages x dimensions

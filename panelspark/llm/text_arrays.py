@@ -19,6 +19,7 @@ _rng = np.random.default_rng(20_240_817)
 _BYTE = _rng.integers(0, 2**64, 256, dtype=np.uint64)
 _PLACE = _rng.integers(0, 2**64, 1 << 16, dtype=np.uint64) | np.uint64(1)
 _BLOCK = _rng.integers(0, 2**64, 1 << 16, dtype=np.uint64) | np.uint64(1)
+_BLOCK[0] = 1  # short spans hash alike with and without long ones beside them
 _LOWER = _BYTE.copy()
 _LOWER[65:91] = _BYTE[97:123]
 
