@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are handled in runs of about this many bytes, which bounds the temporary arrays.
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 400_000
 
 _rng = np.random.default_rng(20_240_817)
 _BYTE = _rng.integers(0, 2**64, 256, dtype=np.uint64)

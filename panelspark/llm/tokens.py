@@ -15,8 +15,8 @@ from tokenizers import Tokenizer
 from panelspark.llm.text_arrays import IS_SPACE, Texts, span_hashes
 
 #: A worker forgets its pieces beyond this many pieces or ids, which bounds its memory.
-MAX_PIECES = 2_000_000
-MAX_IDS = 16_000_000
+MAX_PIECES = 500_000
+MAX_IDS = 4_000_000
 
 # Lead bytes of white space outside ASCII, and the controls 0x1C-0x1F, which libraries class differently.
 _RARE_LEAD = np.zeros(256, bool)
