@@ -102,7 +102,7 @@ def lerp(x: Column, x0: Column, y0: Column, x1: Column, y1: Column) -> Column:
 def has_fraction(c: str | Column) -> Column:
     """True when a non-NULL value is not a whole number; NaN and infinities count as fractional."""
     c = col(c)
-    return c.isNotNull() & ~(is_finite(c) & (c == F.floor(c)))
+    return c.isNotNull() & ~(is_finite(c) & (c == F.rint(c)))
 
 
 def full_match(c: str | Column, regex: str) -> Column:

@@ -9,6 +9,8 @@ report.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,14 +25,20 @@ def _staged(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.stage(read_table(spark, tables_dir, "panel_raw"))
 
 
-def _publish(spark: SparkSession, tables_dir: str, name: str, df: DataFrame, order: list[str] | None = None,
-             inputs: tuple[str, ...] = ("panel_raw",)) -> DataFrame:
+def table_folder(spark: SparkSession, tables_dir: str) -> str:
+    """Where the tables built from the input folder ``tables_dir`` are stored, in the shared work folder."""
+    place = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{tables.shared_dir(spark)}/tables-{place}"
+
+
+def _publish(spark: SparkSession, tables_dir: str, name: str, df: DataFrame,
+             order: list[str] | None = None) -> DataFrame:
     """Replace the table ``name`` (stored in ``order`` when given) and return it as written.
 
-    Tables go into a folder of the shared work folder keyed by the input files,
-    so tables built from other inputs are never replaced by this one.
+    Tables lie in one folder for each input folder, so later builds replace them where their
+    readers look for them.
     """
-    path = f"{_state(spark, tables_dir, 'tables', inputs)}/{name}"
+    path = f"{table_folder(spark, tables_dir)}/{name}"
     if order:
         tables.write_clustered(df, path, order)
     else:
@@ -128,14 +136,14 @@ def bubble_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def invalid_raw_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows breaking at least one raw rule, with the rule ids; written beside the raw table."""
     bad = layers.invalid_rows(read_table(spark, tables_dir, "panel_raw"), _rules(spark, tables_dir), "raw")
-    return _publish(spark, tables_dir, "raw_invalid", bad, inputs=("panel_raw", "check_rules"))
+    return _publish(spark, tables_dir, "raw_invalid", bad)
 
 
 def invalid_staging_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged rows breaking at least one row-level staging rule, with the rule ids; written beside staging."""
     bad = layers.invalid_rows(_staged(spark, tables_dir), _rules(spark, tables_dir), "staging",
                               ("not_null", "positive", "min", "max", "forbidden_value", "pattern"))
-    return _publish(spark, tables_dir, "staging_invalid", bad, inputs=("panel_raw", "check_rules"))
+    return _publish(spark, tables_dir, "staging_invalid", bad)
 
 
 def invalid_check_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -331,14 +339,13 @@ def retry_unfinished_landings(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def load_raw_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows parsed from every landed file; written (replacing) with the quarantine beside it."""
-    out = ingest.load_raw_table(_lines(spark, tables_dir), _state(spark, tables_dir, "tables", ("landed_lines",)))
+    out = ingest.load_raw_table(_lines(spark, tables_dir), table_folder(spark, tables_dir))
     return spark.read.parquet(out["raw"])
 
 
 def quarantine_malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed lines that cannot become raw rows, with the reason; written beside the raw table."""
-    return _publish(spark, tables_dir, "quarantine", landed.quarantine_malformed(_lines(spark, tables_dir)),
-                    inputs=("landed_lines",))
+    return _publish(spark, tables_dir, "quarantine", landed.quarantine_malformed(_lines(spark, tables_dir)))
 
 
 def landed_file_schemas(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -357,7 +364,7 @@ def load_new_landed_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     The appended parts and the record of loaded runs live in the shared work
     folder; running this again appends nothing and returns the same rows.
     """
-    state = _state(spark, tables_dir, "append", ("panel_raw", "landed_lines"))
+    state = _continued(spark, tables_dir, "append", ("panel_raw", "landed_lines"))
     raw_dir, manifest_dir = f"{state}/raw", f"{state}/loaded_runs"
     ingest.append_new_runs(_lines(spark, tables_dir), raw_dir, manifest_dir, f"{state}/quarantine",
                            loaded_raw=_raw(spark, tables_dir))
@@ -375,7 +382,7 @@ def merge_panel_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     Runs not merged yet are upserted into the stored current table (by year and key bucket);
     runs already merged are skipped, so merging the same rows again changes nothing.
     """
-    state = _state(spark, tables_dir, "current-cells", ("panel_raw",))
+    state = _continued(spark, tables_dir, "current", ("panel_raw",))
     incremental.apply_new_runs(_raw(spark, tables_dir), state, with_share=False)
     return incremental.current_panel(spark, state)
 
@@ -419,6 +426,25 @@ def stage_current_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- refreshes ------------------------------------------------------------------
 
 
+def _continued(spark: SparkSession, tables_dir: str, kind: str, names: tuple[str, ...]) -> str:
+    """A state folder that lasts while input files are only added; a changed or removed file starts a new one.
+
+    Each folder records the files that were there whenever it was used.
+    """
+    base = f"{table_folder(spark, tables_dir)}-{kind}"
+    files = tables.file_stamps(spark, *[tables.table_path(tables_dir, n) for n in names])
+    used = tables.list_dirs(spark, base) if tables.path_exists(spark, base) else []
+    state = f"{base}/{len(used):06d}"
+    if used:
+        known = {r["file"] for r in spark.read.schema("file string").parquet(f"{used[-1]}/inputs").collect()}
+        if known <= set(files):
+            state = used[-1]
+            files = [f for f in files if f not in known]
+    if files:
+        spark.createDataFrame([(f,) for f in files], "file string").coalesce(1).write.mode("append").parquet(f"{state}/inputs")
+    return state
+
+
 def _state(spark: SparkSession, tables_dir: str, kind: str, names: tuple[str, ...]) -> str:
     fp = tables.fingerprint(spark, *[tables.table_path(tables_dir, n) for n in names])
     return f"{tables.shared_dir(spark)}/{kind}-{fp}"
@@ -447,15 +473,18 @@ def refresh_from_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _stream_of(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    # A file source watches a folder; the filter keeps it to this table's files.
-    schema = spark.read.parquet(tables.table_path(tables_dir, name)).schema
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
-            .option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir))
+    # A file source watches a folder: the table's own, or for a table of one file the folder it
+    # lies in, where the filter keeps the source to that file.
+    path = tables.table_path(tables_dir, name)
+    stream = spark.readStream.schema(spark.read.parquet(path).schema).option("maxFilesPerTrigger", 1)
+    if tables.is_folder(spark, path):
+        return stream.parquet(path)
+    return stream.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
 
 def stream_load_raw_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed lines read as a stream and parsed into raw rows; returns all rows loaded so far."""
-    out = _state(spark, tables_dir, "stream-load", ("landed_lines",))
+    out = _continued(spark, tables_dir, "stream-load", ("landed_lines",))
     q = stream_jobs.load_stream(_stream_of(spark, tables_dir, "landed_lines"), out, f"{out}/_checkpoint")
     q.awaitTermination()
     return stream_jobs.read_batches(spark, f"{out}/rows", stream_jobs.RAW_ROW_SCHEMA)
@@ -463,7 +492,7 @@ def stream_load_raw_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_merge_panel_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current panel kept up to date from raw rows read as a stream."""
-    out = _state(spark, tables_dir, "stream-merge-cells", ("panel_raw",))
+    out = _continued(spark, tables_dir, "stream-merge", ("panel_raw",))
     q = stream_jobs.merge_stream(_stream_of(spark, tables_dir, "panel_raw"), out, f"{out}/_checkpoint")
     q.awaitTermination()
     return stream_jobs.current_table(spark, out)
@@ -471,7 +500,7 @@ def stream_merge_panel_revisions(spark: SparkSession, tables_dir: str) -> DataFr
 
 def stream_raw_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw-layer check results kept current from raw rows read as a stream."""
-    out = _state(spark, tables_dir, "stream-checks", ("panel_raw", "check_rules"))
+    out = _continued(spark, tables_dir, "stream-checks", ("panel_raw", "check_rules"))
     rules = _rules(spark, tables_dir)
     q = stream_jobs.raw_checks_stream(_stream_of(spark, tables_dir, "panel_raw"), quality.read_rules(rules, "raw"),
                                       out, f"{out}/_checkpoint")
@@ -482,13 +511,14 @@ def stream_raw_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame
 def incremental_share_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The share mart kept current by merging delivering runs step by step.
 
-    The runs before the newest one are applied as a first step, then the newest
-    run as a second step that rewrites only the years it touches.
+    At first the runs before the newest one are applied as one step; each later step applies
+    the runs that are new and rewrites only the years they touch.
     """
-    state = _state(spark, tables_dir, "share-cells", ("panel_raw",))
+    state = _continued(spark, tables_dir, "share", ("panel_raw",))
     raw = _raw(spark, tables_dir)
-    newest = raw.agg(F.max("run_id")).first()[0]
-    incremental.apply_new_runs(raw.where(F.col("run_id") < F.lit(newest)), state)
+    if incremental.latest_step(spark, state) is None:
+        newest = raw.agg(F.max("run_id")).first()[0]
+        incremental.apply_new_runs(raw.where(F.col("run_id") < F.lit(newest)), state)
     incremental.apply_new_runs(raw, state)
     return incremental.share_mart(spark, state)
 

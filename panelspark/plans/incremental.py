@@ -22,9 +22,11 @@ before that is redone whole (same step number, same input), so a restart
 neither loses nor doubles anything. Reading a table joins its step folders with
 the small manifest, and Spark prunes the folders that the manifest does not name.
 
-Runs already recorded in the manifest are never applied again, so applying the
-same runs twice changes nothing, and since the merge is a ``max`` with added
-counts, the order in which runs are applied does not matter.
+The manifest records each applied run with a digest of its rows. A run whose
+digest is unchanged is never applied again, so applying the same runs twice
+changes nothing; if rows of an applied run arrive later, the panel is built anew.
+Since the merge is a ``max`` with added counts, the order in which runs are
+applied does not matter.
 """
 
 from __future__ import annotations
@@ -53,7 +55,7 @@ def _steps(spark: SparkSession, state: str) -> list[int]:
             if "step=" in p and tables.is_complete(spark, p)]
 
 
-def _latest_step(spark: SparkSession, state: str) -> int | None:
+def latest_step(spark: SparkSession, state: str) -> int | None:
     steps = _steps(spark, state)
     return max(steps) if steps else None
 
@@ -64,11 +66,17 @@ def _manifest(spark: SparkSession, state: str, step: int) -> tuple[DataFrame, Da
     years = m.where(F.col("kind") == "year").select(F.col("key").alias("year"), F.col("step").alias("_step"))
     cells = m.where(F.col("kind") == "cell").select(
         F.col("key").alias("year"), "bucket", F.col("step").alias("_step"))
-    runs = m.where(F.col("kind") == "run").select(F.col("key").alias("run_id"))
+    runs = m.where(F.col("kind") == "run").select(F.col("key").alias("run_id"), "digest")
     buckets = m.where(F.col("kind") == "buckets").select("key").first()[0]
     return years, cells, runs, int(buckets)
 
 
+def _digests(rows: DataFrame) -> DataFrame:
+    """One row per run with a digest of its rows; digests of a run's parts add up to that of the run."""
+    columns = [*revisions.RAW_ALL, *(F.col(c).isNull() for c in revisions.RAW_ALL)]
+    return rows.groupBy("run_id").agg(F.sum(F.xxhash64(*columns).cast("decimal(28,0)")).cast("decimal(38,0)").alias("digest"))
+
+
 def _bucket(buckets: int):
     """Key bucket of a row: a hash of its country code (NULL codes share one bucket)."""
     return F.pmod(F.xxhash64("countrycode"), F.lit(buckets)).cast("int")
@@ -99,7 +107,7 @@ def _stored(spark: SparkSession, state: str, table: str, parts: DataFrame) -> Da
 
 
 def current_panel(spark: SparkSession, state: str) -> DataFrame | None:
-    step = _latest_step(spark, state)
+    step = latest_step(spark, state)
     if step is None:
         return None
     _, cells, _, _ = _manifest(spark, state, step)
@@ -107,7 +115,7 @@ def current_panel(spark: SparkSession, state: str) -> DataFrame | None:
 
 
 def share_mart(spark: SparkSession, state: str) -> DataFrame | None:
-    step = _latest_step(spark, state)
+    step = latest_step(spark, state)
     if step is None:
         return None
     years, _, _, _ = _manifest(spark, state, step)
@@ -117,21 +125,27 @@ def share_mart(spark: SparkSession, state: str) -> DataFrame | None:
 
 def apply_new_runs(raw: DataFrame, state: str, with_share: bool = True,
                    rows_per_bucket: int = ROWS_PER_BUCKET) -> int | None:
-    """Merge the runs of ``raw`` not applied yet and rewrite the touched cells; returns the committed step."""
+    """Merge the runs of ``raw`` not applied yet and rewrite the touched cells; returns the committed step.
+
+    If ``raw`` holds other rows of an applied run than before, all cells are built anew from ``raw``.
+    """
     spark = raw.sparkSession
-    last = _latest_step(spark, state)
-    fresh = raw
+    last = latest_step(spark, state)
+    fresh, anew = raw, False
     if last is not None:
         _, _, runs_before, _ = _manifest(spark, state, last)
-        fresh = raw.join(runs_before, "run_id", "left_anti")
+        before = runs_before.withColumnRenamed("digest", "_before")
+        anew = _digests(raw).join(before, "run_id").where(F.col("digest") != F.col("_before")).limit(1).count() > 0
+        if not anew:
+            fresh = raw.join(runs_before, "run_id", "left_anti")
     if fresh.limit(1).count() == 0:
         return last
     return apply_rows(fresh, state, 0 if last is None else last + 1, with_share=with_share,
-                      rows_per_bucket=rows_per_bucket)
+                      rows_per_bucket=rows_per_bucket, anew=anew)
 
 
 def apply_rows(rows: DataFrame, state: str, step: int, with_share: bool = False,
-               rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
+               rows_per_bucket: int = ROWS_PER_BUCKET, anew: bool = False) -> int:
     """Merge raw ``rows`` into the stored current panel as step ``step`` (greater than every committed step).
 
     Only the (year, bucket) cells present in ``rows`` are read back and
@@ -139,12 +153,12 @@ def apply_rows(rows: DataFrame, state: str, step: int, with_share: bool = False,
     are rebuilt from those years' current rows. The manifest written last
     records every cell's and year's step, the runs applied so far and the bucket
     count. A step that is already committed is left as it is, so re-running it
-    changes nothing.
+    changes nothing. ``anew`` leaves out all that earlier steps stored.
     """
     spark = rows.sparkSession
     if tables.is_complete(spark, f"{state}/manifest/step={step}"):
         return step
-    committed = [s for s in _steps(spark, state) if s < step]
+    committed = [s for s in _steps(spark, state) if s < step and not anew]
     last = max(committed) if committed else None
     years_before = cells_before = runs_before = None
     # The incoming rows feed the bucket count, the touched cells, the merge and the run list.
@@ -188,18 +202,20 @@ def apply_rows(rows: DataFrame, state: str, step: int, with_share: bool = False,
             share.repartitionByRange("year", "region").write.mode("overwrite").partitionBy("year").parquet(
                 f"{state}/share/step={step}")
 
-        run_rows = rows.select(F.col("run_id").alias("key")).distinct().withColumn("step", F.lit(step))
+        runs = _digests(rows)
         if runs_before is not None:
-            run_rows = runs_before.select(F.col("run_id").alias("key"), F.lit(step).alias("step")) \
-                .unionByName(run_rows).distinct()
+            runs = runs_before.unionByName(runs).groupBy("run_id").agg(F.sum("digest").cast("decimal(38,0)").alias("digest"))
+        run_rows = runs.select(F.col("run_id").alias("key"), "digest", F.lit(step).alias("step"))
         no_bucket = F.lit(None).cast("int").alias("bucket")
         manifest = years_now.select(F.col("year").alias("key"), no_bucket, F.col("_step").alias("step"),
                                     F.lit("year").alias("kind")) \
             .unionByName(cells_now.select(F.col("year").alias("key"), "bucket", F.col("_step").alias("step"),
                                           F.lit("cell").alias("kind"))) \
-            .unionByName(run_rows.select("key", no_bucket, "step", F.lit("run").alias("kind"))) \
+            .unionByName(run_rows.select("key", no_bucket, "step", F.lit("run").alias("kind"), "digest"),
+                         allowMissingColumns=True) \
             .unionByName(spark.range(1).select(F.lit(buckets).cast("bigint").alias("key"), no_bucket,
-                                               F.lit(step).alias("step"), F.lit("buckets").alias("kind")))
+                                               F.lit(step).alias("step"), F.lit("buckets").alias("kind")),
+                         allowMissingColumns=True)
         manifest.coalesce(1).write.mode("overwrite").parquet(f"{state}/manifest/step={step}")
     finally:
         rows.unpersist()

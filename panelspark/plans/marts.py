@@ -100,17 +100,18 @@ def gdp_bubble_map(staged: DataFrame) -> DataFrame:
     Keeps the quirk of joining each row to its code's per-name summary: a code
     with k distinct names (NULL counting as one) has each row output k times, and
     rows without a code are dropped. k comes from a partial aggregation (one row
-    per code and name), so a code holding a large share of the rows never lands
-    in one task as raw rows; adaptive execution splits a skewed join partition.
+    per code and name), and only the few codes with k above 1 are joined; adaptive
+    execution broadcasts them when their measured size is small.
     """
     rows = complete(in_calendar(staged)).where(F.col("country_code").isNotNull())
     names = (
         rows.select("country_code", "country").distinct()
         .groupBy("country_code").agg(F.count(F.lit(1)).alias("_k"))
+        .where("_k > 1")
     )
     return (
-        rows.join(names, "country_code", "inner")
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_k").cast("int"))))
+        rows.join(names, "country_code", "left")
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.coalesce("_k", F.lit(1)).cast("int"))))
         .select(
             "country_code",
             "country",

@@ -73,7 +73,7 @@ def read_csv_typed(spark: SparkSession, path: str) -> DataFrame:
         return spark.createDataFrame([], RAW)
     parts = [
         _typed(spark.read.option("header", True).option("inferSchema", False).option("mode", "PERMISSIVE")
-               .option("encoding", "UTF-8").csv(files))
+               .option("escape", '"').option("encoding", "UTF-8").csv(files))
         for files in groups.values()
     ]
     return reduce(lambda a, b: a.unionByName(b), parts)

@@ -7,6 +7,7 @@ tells a complete table from one cut off part-way.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -28,14 +29,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared work folder, named by ``spark.checkpoint.dir``.
 
-    When the session has none (a local session, as in tests) a fresh local folder
-    is set as the checkpoint directory, so later jobs of the session share it.
+    When a local session has none, a fresh local folder is set as the checkpoint directory,
+    so later jobs of the session share it. On a cluster, whose machines share no such folder,
+    a missing setting is an error.
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         jd = spark.sparkContext._jsc.sc().getCheckpointDir()
         d = jd.get() if jd.isDefined() else None
     if not d:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder that all machines share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="panelspark-"))
         d = spark.sparkContext._jsc.sc().getCheckpointDir().get()
     return d.rstrip("/")
@@ -61,6 +65,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.getFileStatus(p).isDirectory())
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Sub-folders of ``path`` (a metadata listing; no data is read)."""
     fs, p = _fs(spark, path)
@@ -115,25 +124,25 @@ def remove_own(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
-def fingerprint(spark: SparkSession, *paths: str) -> str:
-    """Short hash of the files under ``paths`` (names, sizes and modification times).
-
-    Two jobs over the same input files get the same fingerprint, so a restarted
-    job finds the work of the attempt it resumes. Only file metadata is read.
-    """
-    import hashlib
-
-    h = hashlib.sha256()
+def file_stamps(spark: SparkSession, *paths: str) -> list[str]:
+    """Name, size and modification time of each file under ``paths``; only metadata is read."""
+    stamps = []
     for path in paths:
         fs, p = _fs(spark, path)
         if not fs.exists(p):
-            h.update(f"{path}:missing".encode())
+            stamps.append(f"{path}:missing")
             continue
         it = fs.listFiles(p, True)
-        entries = []
         while it.hasNext():
             st = it.next()
-            entries.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
-        for e in sorted(entries):
-            h.update(e.encode())
-    return h.hexdigest()[:16]
+            stamps.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    return sorted(stamps)
+
+
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """Short hash of the files under ``paths``.
+
+    Two jobs over the same input files get the same fingerprint, so a restarted
+    job finds the work of the attempt it resumes.
+    """
+    return hashlib.sha256("\n".join(file_stamps(spark, *paths)).encode()).hexdigest()[:16]
