@@ -70,9 +70,9 @@ def regional_gdp_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gdp_bubble_map(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-country, per-year total GDP for a map; stored by country and year."""
-    return _publish(spark, tables_dir, "bubble", marts.gdp_bubble_map(_staged(spark, tables_dir)),
-                    layers.MART_ORDER["bubble"])
+    """Per-country, per-year total GDP for a map; stored and returned by country and year."""
+    order = layers.MART_ORDER["bubble"]
+    return _publish(spark, tables_dir, "bubble", marts.gdp_bubble_map(_staged(spark, tables_dir)), order).orderBy(*order)
 
 
 def country_peak_gdp(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -320,9 +320,14 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "panel_raw")
 
 
+def landing_zone(spark: SparkSession, tables_dir: str) -> str:
+    """The folder in which every landing and refresh of these tables keeps the files it landed."""
+    return f"{table_folder(spark, tables_dir)}-landing"
+
+
 def land_source_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landing path, the kept run and its attempts; lands each kept file once into the shared folder."""
-    zone = ingest.landing_zone(spark)
+    zone = landing_zone(spark, tables_dir)
     landing.land_new_files(_runs(spark, tables_dir), _lines(spark, tables_dir), zone)
     return landing.land_once_summary(_runs(spark, tables_dir))
 
@@ -454,7 +459,8 @@ def refresh_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full run from landed files to raw, staging and marts; returns the check report."""
     names = ("panel_raw", "landed_lines", "land_runs", "check_rules")
     return refresh.refresh_all(spark, _raw(spark, tables_dir), _lines(spark, tables_dir), _runs(spark, tables_dir),
-                               _rules(spark, tables_dir), _state(spark, tables_dir, "refresh", names))
+                               _rules(spark, tables_dir), _state(spark, tables_dir, "refresh", names),
+                               zone=landing_zone(spark, tables_dir))
 
 
 def resume_refresh_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -526,3 +532,31 @@ def incremental_share_refresh(spark: SparkSession, tables_dir: str) -> DataFrame
 def regional_share_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Change of each region's share of world GDP since its previous share year."""
     return diagnostics.regional_share_change(marts.regional_gdp_share(_staged(spark, tables_dir)))
+
+
+def regional_gdp_growth_yoy_linear(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Year-over-year change of the linearly filled regional GDP, beside that of the forward-filled series."""
+    staged = _staged(spark, tables_dir)
+    return diagnostics.growth_of_both_fills(marts.regional_gdp_growth(staged, "linear"),
+                                            marts.regional_gdp_growth(staged, "forward"))
+
+
+def staging_layer_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of current staging that the newest run adds, removes or changes; no table is replaced."""
+    raw = _raw(spark, tables_dir)
+    newest = raw.agg(F.max(F.struct("loaded_at", "run_id"))["run_id"]).first()[0]
+    old, new = (marts.stage(revisions.merge_current(rows))
+                for rows in (raw.where(F.col("run_id") != F.lit(newest)), raw))
+    return diagnostics.staging_changes(old, new)
+
+
+def refresh_one_mart(spark: SparkSession, tables_dir: str, mart: str = "share") -> DataFrame:
+    """Rebuild one mart (growth, share or bubble) from stored staging and report its checks.
+
+    Staging is taken as it stands, and built only if there is none yet; all other tables stay.
+    """
+    path = f"{table_folder(spark, tables_dir)}/staging"
+    staged = spark.read.parquet(path) if tables.is_complete(spark, path) else stage_panel(spark, tables_dir)
+    table = _publish(spark, tables_dir, mart, layers.build_marts(staged)[mart], layers.MART_ORDER[mart])
+    return layers.layer_report(table, _rules(spark, tables_dir), mart,
+                               ("rule_id", "table_name", "check_name", "column_name", "violations", "passed"))

@@ -358,3 +358,30 @@ def regional_share_change(share: DataFrame) -> DataFrame:
     out = share.select("region", "year", "gdp_share", F.lag("year").over(w).alias("prev_year"),
                        F.lag("gdp_share").over(w).alias("prev_share"))
     return out.withColumn("change_pp", round_half_away(F.col("gdp_share") - F.col("prev_share"), 2))
+
+
+def growth_of_both_fills(linear: DataFrame, forward: DataFrame) -> DataFrame:
+    """Percentage change since the previous year in two fills of the same dense regional series."""
+    other = regional_gdp_growth_rate(forward).select(
+        F.col("year").alias("_year"), F.col("region").alias("_region"), F.col("growth_pct").alias("forward_growth_pct"))
+    own = regional_gdp_growth_rate(linear)
+    same = (F.col("year") == F.col("_year")) & F.col("region").eqNullSafe(F.col("_region"))
+    return own.join(other, same, "left").select("year", "region", "gdp", "prev_gdp", "growth_pct", "forward_growth_pct")
+
+
+def staging_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Keys (country_code, year) that two staging builds don't hold alike, with both versions.
+
+    Both builds hold a key once. NULL equals NULL, also in the key.
+    """
+    key, values = ["country_code", "year"], ["country", "region", "gdp_per_capita", "population"]
+    sides = [df.select(*key, F.lit(side).alias("_side"), F.struct(*values).alias("_row")) for side, df in (("old", old), ("new", new))]
+    both = sides[0].unionByName(sides[1]).groupBy(*key).agg(
+        *(F.max(F.when(F.col("_side") == side, F.col("_row"))).alias(side) for side in ("old", "new")))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    differing = F.filter(F.array(*(F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in values)),
+                         lambda c: c.isNotNull())
+    none = F.array().cast("array<string>")
+    return both.where(~F.col("old").eqNullSafe(F.col("new"))).select(
+        *key, change.alias("change"), F.when(change == "changed", differing).otherwise(none).alias("changed_columns"),
+        *(F.col(f"{side}.{c}").alias(f"{side}_{c}") for c in values for side in ("old", "new")))

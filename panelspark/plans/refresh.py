@@ -110,13 +110,14 @@ def run_layers(spark: SparkSession, state: str, rules: DataFrame, raw: DataFrame
 
 
 def refresh_all(spark: SparkSession, panel_raw: DataFrame, lines: DataFrame, runs: DataFrame, rules: DataFrame,
-                state: str, stop_after: str | None = None) -> DataFrame:
+                state: str, stop_after: str | None = None, zone: str | None = None) -> DataFrame:
     """Full run: land new files once, load them with the existing raw rows, then stage, build marts and check.
 
     Raw is the existing raw rows plus the rows parsed from every landed file; the
-    load's malformed lines are written to ``quarantine`` in the state folder.
+    load's malformed lines are written to ``quarantine`` in the state folder. Files land in
+    ``zone``, which later runs share, or else in the state folder.
     """
-    landing.land_new_files(runs, lines, f"{state}/landing")
+    landing.land_new_files(runs, lines, zone or f"{state}/landing")
     if stop_after == "landing":
         raise Stopped("landing")
     judged = _table(spark, f"{state}/judged", lambda: landed.judge_lines(lines))

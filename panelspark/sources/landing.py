@@ -84,7 +84,7 @@ def land_new_files(runs: DataFrame, lines: DataFrame, zone: str) -> DataFrame:
     The zone is a folder of batches; each batch is a Parquet table of
     ``(object_path, run_id, line_no, line)`` written whole into a new folder, and
     only a batch with its ``_SUCCESS`` marker counts. Paths in finished batches
-    are removed with an anti-join first, so a rerun writes nothing, and a batch
+    are removed with an anti-join first, a call without new paths writes nothing, and a batch
     cut off part-way is ignored and redone whole by the restart. Returns the
     paths written by this call, with their run.
     """
@@ -97,6 +97,8 @@ def land_new_files(runs: DataFrame, lines: DataFrame, zone: str) -> DataFrame:
         kept = kept.join(present, "object_path", "left_anti")
     batch = f"{zone.rstrip('/')}/batch-{tables.unique_suffix()}"
     todo = kept.join(lines, "run_id").select("object_path", "run_id", "line_no", "line")
+    if todo.isEmpty():
+        return todo.select("object_path", "run_id")
     todo.write.mode("overwrite").parquet(batch)
     return spark.read.parquet(batch).select("object_path", "run_id").distinct()
 

@@ -6,6 +6,7 @@ import pytest
 from conftest import as_bag, data_dir
 from panelspark import jobs
 from panelspark.operators import revisions
+from panelspark.plans import diagnostics
 
 
 @pytest.fixture
@@ -57,3 +58,48 @@ def test_tables_are_replaced_where_they_lie(spark, growing):
     after = jobs.stage_panel(spark, folder)
     assert after.inputFiles()[0].rsplit("/", 1)[0] == place
     assert after.count() > rows
+
+
+def test_one_mart_is_rebuilt_alone(spark, growing):
+    folder, _ = growing
+    jobs.stage_panel(spark, folder)
+    bubble = as_bag(jobs.gdp_bubble_map(spark, folder).collect())
+    stamps = sorted(jobs.tables.file_stamps(spark, f"{jobs.table_folder(spark, folder)}/bubble"))
+    first = as_bag(jobs.refresh_one_mart(spark, folder).collect())
+    assert first == as_bag(jobs.refresh_one_mart(spark, folder).collect())
+    assert sorted(jobs.tables.file_stamps(spark, f"{jobs.table_folder(spark, folder)}/bubble")) == stamps
+    assert bubble
+
+
+def test_landing_again_writes_nothing(spark):
+    folder = data_dir("odd")
+    jobs.land_source_once(spark, folder)
+    stamps = jobs.tables.file_stamps(spark, jobs.landing_zone(spark, folder))
+    jobs.land_source_once(spark, folder)
+    assert jobs.tables.file_stamps(spark, jobs.landing_zone(spark, folder)) == stamps
+
+
+def test_staging_changes(spark):
+    columns = "country_code string, country string, region string, year long, gdp_per_capita long, population long"
+    old = spark.createDataFrame([("A", "a", "r", 1, 1, 1), ("B", "b", "r", 1, 1, None), (None, "c", "r", 1, 1, 1)], columns)
+    new = spark.createDataFrame([("A", "a", "s", 1, 2, 1), ("B", "b", "r", 1, 1, None), ("D", "d", "r", 1, 1, 1)], columns)
+    found = {r["country_code"]: (r["change"], r["changed_columns"], r["old_region"], r["new_region"])
+             for r in diagnostics.staging_changes(old, new).collect()}
+    assert found == {"A": ("changed", ["region", "gdp_per_capita"], "r", "s"), "D": ("added", [], None, "r"),
+                     None: ("removed", [], "r", None)}
+    assert diagnostics.staging_changes(old, old).count() == 0
+
+
+def test_growth_of_both_fills(spark):
+    folder = data_dir("sf0.001")
+    rows = jobs.regional_gdp_growth_yoy_linear(spark, folder).collect()
+    assert len(rows) == jobs.regional_gdp_growth_linear(spark, folder).count()
+    forward = {(r["year"], r["region"]): r["growth_pct"] for r in jobs.regional_gdp_growth_rate(spark, folder).collect()}
+    assert all(r["forward_growth_pct"] == forward[r["year"], r["region"]] for r in rows)
+    assert all(r["growth_pct"] == (r["gdp"] - r["prev_gdp"]) / r["prev_gdp"] * 100 for r in rows if r["prev_gdp"])
+
+
+def test_bubble_rows_come_in_order(spark):
+    rows = jobs.gdp_bubble_map(spark, data_dir("sf0.01")).select("country", "year").collect()
+    keys = [(r["country"] is not None, r["country"] or "", r["year"]) for r in rows]
+    assert keys == sorted(keys)
