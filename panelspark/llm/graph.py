@@ -1,4 +1,4 @@
-"""Connected components of large graphs."""
+"""Helpers for large jobs: stored steps, bounded broadcasts, batches of texts and connected components."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ from panelspark.sources.tables import new_work_dir
 
 #: Up to this many rows are sent to every task; beyond, both sides of a join are shuffled.
 BROADCAST_ROWS = 1_000_000
+#: Rows that a Python worker gets at a time.
+TEXTS_PER_BATCH = 2_000
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
@@ -24,6 +26,12 @@ def bounded(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Hand rows to Python workers in batches that fit memory when texts are long; from now on this holds for the session."""
+    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(TEXTS_PER_BATCH))
+    return rows
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each node of ``edges`` (a, b) that isn't the smallest of its component: (node, root), root being the smallest.
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelspark.llm.graph import bounded, stored
+from panelspark.llm.graph import bounded, in_small_batches, stored
 from panelspark.llm.text_arrays import Texts, text_chunks
 
 DIMENSIONS = 1024
@@ -88,7 +88,7 @@ def learn_profiles(docs: DataFrame, texts_per_language: int = 2000) -> dict[str,
     chosen = known.select("doc_id", "lang").withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= texts_per_language)
     chosen = bounded(stored(chosen.select("doc_id", "lang").distinct(), "language-examples"))
     rows = known.select("doc_id", "text").join(chosen, "doc_id").select("lang", "text")
-    parts = rows.mapInArrow(_summed_profiles, "lang string, dimension int, value double")
+    parts = in_small_batches(rows).mapInArrow(_summed_profiles, "lang string, dimension int, value double")
     found: dict[str, np.ndarray] = {}
     for r in parts.groupBy("lang", "dimension").agg(F.sum("value").alias("value")).collect():  # languages x dimensions
         found.setdefault(r["lang"], np.zeros(DIMENSIONS))[r["dimension"]] = r["value"]
@@ -103,7 +103,7 @@ def identify_language(docs: DataFrame, known: dict[str, np.ndarray]) -> DataFram
     """
     docs = docs.drop("lang_pred", "lang_score")
     schema = T.StructType([*docs.schema.fields, T.StructField("lang_pred", T.StringType()), T.StructField("lang_score", T.DoubleType())])
-    return docs.mapInArrow(partial(_predict, known=known, text_at=docs.columns.index("text")), schema)
+    return in_small_batches(docs).mapInArrow(partial(_predict, known=known, text_at=docs.columns.index("text")), schema)
 
 
 def _units(sums: np.ndarray) -> np.ndarray:

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.llm.graph import bounded, connected_components, stored
+from panelspark.llm.graph import bounded, connected_components, in_small_batches, stored
 from panelspark.llm.text_arrays import combined, mix, span_hashes, text_chunks, word_spans
 
 #: Sets that are compared with each other in one step; larger candidate groups are compared block by block.
@@ -32,7 +32,7 @@ def similar_documents(docs: DataFrame, shingle_words: int = 4, percent: int = 85
     shingle counts as one shingle. Texts that are NULL, empty or blank have no shingles and no links.
     Rows with the same doc_id are documents of their own. Other columns are ignored.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    docs = in_small_batches(docs.select(F.col("doc_id").cast("long"), "text"))
     sets = stored(docs.mapInArrow(partial(_digests, k=shingle_words), "doc_id long, n_shingles long, node long"), "shingle-sets")
     nodes = sets.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("copies"))
 

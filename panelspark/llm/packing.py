@@ -16,6 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelspark.llm.graph import in_small_batches
 from panelspark.llm.text_arrays import text_chunks
 from panelspark.llm.tokens import encoder
 
@@ -104,7 +105,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
     rows are packed each, and an empty table gives no rows. Other columns are ignored.
     """
     work = partial(_pack_partition, tokenizer_path=tokenizer_path, end_id=end_id, capacity=capacity)
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(work, PIECES)
+    return in_small_batches(docs.select(F.col("doc_id").cast("long"), "text")).mapInArrow(work, PIECES)
 
 
 def _pack_partition(batches: Iterator[pa.RecordBatch], tokenizer_path: str, end_id: int, capacity: int) -> Iterator[pa.RecordBatch]:

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.llm.graph import stored
+from panelspark.llm.graph import in_small_batches, stored
 from panelspark.llm.text_arrays import Texts, mix, span_hashes, text_chunks, word_spans
 
 #: Symbols: 0 ends a text, the next are frequent words, the rest are endings.
@@ -72,7 +72,7 @@ def _words(texts: Texts, frequent: np.ndarray) -> Words:
 
 def learn(docs: DataFrame) -> Tree:
     """Count the words and symbols of all texts and keep the contexts that matter."""
-    texts = docs.select("text")
+    texts = in_small_batches(docs.select("text"))
     counts = stored(texts.mapInArrow(_count_words, "word long, ending long, n long").groupBy("word", "ending").agg(F.sum("n").alias("n")), "word-counts")
     top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
     top = sorted((r["word"] & 0xFFFFFFFFFFFFFFFF, r["n"]) for r in top)

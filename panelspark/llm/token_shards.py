@@ -16,6 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelspark.llm.graph import in_small_batches
 from panelspark.llm.text_arrays import text_chunks
 from panelspark.llm.tokens import encoder
 
@@ -56,7 +57,7 @@ def write_shards(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, v
     """
     work = partial(_encode_partition, tokenizer_path=tokenizer_path, end_id=end_id, width=bits_for(vocabulary))
     rows = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    rows.mapInArrow(work, BLOCKS).write.parquet(path)
+    in_small_batches(rows).mapInArrow(work, BLOCKS).write.parquet(path)
 
 
 def read_shards(spark: SparkSession, path: str) -> DataFrame:
