@@ -22,6 +22,8 @@ from panelspark.llm.text_arrays import combined, mix, span_hashes, text_chunks,
 
 #: Sets that are compared with each other in one step; larger candidate groups are compared block by block.
 SETS_AT_ONCE = 1500
+#: Bytes of each shingle's hash that are sent for the comparison: two shingles look alike once in 10^12.
+SENT_BYTES = 5
 
 
 def similar_documents(docs: DataFrame, shingle_words: int = 4, percent: int = 85) -> DataFrame:
@@ -87,6 +89,17 @@ def shingle_sets(column: pa.Array, k: int) -> Iterator[tuple[int, np.ndarray]]:
             yield texts.first + i, found
 
 
+def packed(shingles: np.ndarray) -> bytes:
+    """The leading bytes of each hash."""
+    return shingles.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :SENT_BYTES].tobytes()
+
+
+def unpacked(raw: bytes) -> np.ndarray:
+    """The hashes that were packed, with zeros for what was left out."""
+    leading = np.frombuffer(raw, np.uint8).reshape(-1, SENT_BYTES)
+    return np.pad(leading, ((0, 0), (0, 8 - SENT_BYTES))).view(">u8").ravel().astype(np.uint64)
+
+
 def digest(shingles: np.ndarray) -> int:
     """A 64-bit value that equal sets share."""
     return int(mix(np.array([mix(shingles).sum()], np.uint64) + np.uint64(len(shingles))).view(np.int64)[0])
@@ -168,7 +181,7 @@ def _sharing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _shingle_rows(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         nodes = batch.column(0).to_pylist()
-        found = [(i, s.tobytes()) for i, s in shingle_sets(batch.column(5), k) if digest(s) == nodes[i]]  # ids may repeat
+        found = [(i, packed(s)) for i, s in shingle_sets(batch.column(5), k) if digest(s) == nodes[i]]  # ids may repeat
         rows = pa.RecordBatch.from_arrays(batch.columns[:5], batch.schema.names[:5]).take(pa.array([i for i, _ in found], pa.int64()))
         yield pa.RecordBatch.from_arrays([*rows.columns, pa.array([s for _, s in found], pa.binary())], [*rows.schema.names, "shingles"])
 
@@ -183,7 +196,7 @@ def _compare(table: pa.Table, percent: int) -> pa.Table:
     for rows in np.split(order, np.flatnonzero(np.diff(cluster[order])) + 1):
         if len(rows) < 2:
             continue
-        linked = linked_sets([np.frombuffer(shingles[r], np.uint64) for r in rows], percent)
+        linked = linked_sets([unpacked(shingles[r]) for r in rows], percent)
         if i[0] != j[0]:
             linked &= block[rows][:, None] != block[rows]
         n_links = linked @ copies[rows]

@@ -77,6 +77,12 @@ def test_large_groups_are_compared_in_blocks(docs, monkeypatch):
     assert sorted(near_duplicates.similar_documents(docs).collect()) == whole
 
 
+def test_packed_shingles_keep_their_leading_bytes():
+    shingles = np.random.default_rng(1).integers(0, 2**64, 100, np.uint64)
+    assert (near_duplicates.unpacked(near_duplicates.packed(shingles)) == shingles >> np.uint64(24) << np.uint64(24)).all()
+    assert not len(near_duplicates.unpacked(near_duplicates.packed(shingles[:0])))
+
+
 def test_similar_sets_share_a_run():
     rng = np.random.default_rng(3)
     for n in (6, 9, 40, 300):
