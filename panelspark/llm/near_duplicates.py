@@ -3,7 +3,8 @@
 Two sets whose Jaccard similarity reaches the threshold differ in few shingles. The shingles of a set,
 in the order of their hashes, are cut into more runs than there can be differences; similar sets then
 share a whole run. So the join index holds combinations of shingles: long runs in large sets, single
-shingles in small ones, and a passage that thousands of documents share makes no candidates by itself.
+shingles in small ones. Runs that hold nothing but common shingles are left out wherever similar sets
+must share another one, so a passage that thousands of documents share makes no candidates by itself.
 Candidates are compared exactly, in blocks of bounded size.
 """
 
@@ -24,6 +25,8 @@ from panelspark.llm.text_arrays import combined, mix, span_hashes, text_chunks,
 SETS_AT_ONCE = 1500
 #: Bytes of each shingle's hash that are sent for the comparison: two shingles look alike once in 10^12.
 SENT_BYTES = 5
+#: Shingles are counted in this many classes, by their last bits, to find the common ones.
+CLASSES = 1 << 20
 
 
 def similar_documents(docs: DataFrame, shingle_words: int = 4, percent: int = 85) -> DataFrame:
@@ -38,7 +41,8 @@ def similar_documents(docs: DataFrame, shingle_words: int = 4, percent: int = 85
     sets = stored(docs.mapInArrow(partial(_digests, k=shingle_words), "doc_id long, n_shingles long, node long"), "shingle-sets")
     nodes = sets.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("copies"))
 
-    runs = docs.mapInArrow(partial(_run_keys, k=shingle_words, percent=percent), "key long, node long")
+    common = common_classes(docs, shingle_words)
+    runs = docs.mapInArrow(partial(_run_keys, k=shingle_words, percent=percent, common=common), "key long, node long")
     sharing = runs.repartition("key").sortWithinPartitions("key", "node").mapInArrow(_sharing, "a long, b long")
     group = connected_components(sharing)
     group = stored(group.union(group.select("root", "root").distinct()).withColumnRenamed("root", "cluster"), "candidates")
@@ -53,6 +57,19 @@ def similar_documents(docs: DataFrame, shingle_words: int = 4, percent: int = 85
     return found.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
 
 
+def common_classes(docs: DataFrame, k: int) -> np.ndarray:
+    """The classes with more than twice as many shingles as the average class, counted over all documents.
+
+    A task reports only classes that stand out among its own documents. The result is a hint: whatever
+    it holds, similar sets share a run.
+    """
+    counts = docs.mapInArrow(partial(_class_counts, k=k), "class long, n long").groupBy("class").agg(F.sum("n").alias("n"))
+    counts = stored(counts, "shingle-classes")
+    total = counts.where("class = -1").first()
+    found = counts.where(F.col("class") >= 0).where(F.col("n") > 2 * (total["n"] if total else 0) / CLASSES + 10)
+    return np.array([r["class"] for r in found.select("class").collect()], np.int64)  # at most half of the classes
+
+
 def _verified(docs: DataFrame, candidates: DataFrame, k: int, percent: int) -> DataFrame:
     """Compare the sets of each cluster: for each node one it is connected with and how many documents it is linked to."""
     sizes = candidates.groupBy("cluster").agg(F.count("*").alias("size"))
@@ -105,15 +122,17 @@ def digest(shingles: np.ndarray) -> int:
     return int(mix(np.array([mix(shingles).sum()], np.uint64) + np.uint64(len(shingles))).view(np.int64)[0])
 
 
-def run_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
+def run_keys(shingles: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
     """Hashes of runs of shingles: two different sets that reach the threshold share at least one.
 
     With n shingles in the smaller set, similar sets differ in at most ``n * (100 - percent) / percent``
     shingles. Sets are classed by size; a class has more runs than its sets can have differences, and
-    a set also takes the runs of lower classes in which a smaller partner can lie. Empty runs
-    count only for sets with so many of them that the others might all differ.
+    a set also takes the runs of lower classes in which a smaller partner can lie. Runs of ``common``
+    shingles alone, and empty ones, count only for sets with so many of them that the others might all
+    differ.
     """
     n, spread, keys = len(shingles), 100 - percent, []
+    rare = ~common
     low = -(-percent // spread) if spread else n + 1  # smaller sets are similar only if equal
     while low <= n:
         high = low + low // 2 + 1
@@ -123,8 +142,11 @@ def run_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
             run = ((shingles >> np.uint64(32)) * np.uint64(runs) >> np.uint64(32)).astype(np.int64)
             first = np.flatnonzero(np.diff(run, prepend=-1))
             label = np.uint64(low << 32) + run[first].astype(np.uint64)
-            keys.append(mix(np.add.reduceat(mix(shingles), first) + mix(label)))
-            if runs - len(first) >= runs - differences:
+            key = mix(np.add.reduceat(mix(shingles), first) + mix(label))
+            telling = np.logical_or.reduceat(rare, first)
+            equal = runs - differences  # so many runs at least are the same in similar sets
+            keys.append(key if runs - telling.sum() >= equal else key[telling])
+            if runs - len(first) >= equal:
                 empty = np.setdiff1d(np.arange(runs), run)
                 keys.append(mix(mix(np.uint64(low << 32) + empty.astype(np.uint64))))
         low = high
@@ -142,7 +164,24 @@ def _digests(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBat
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n), pa.array(node)], ["doc_id", "n_shingles", "node"])
 
 
-def _run_keys(batches: Iterator[pa.RecordBatch], k: int, percent: int) -> Iterator[pa.RecordBatch]:
+def _class_counts(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    counts, waiting, held = np.zeros(CLASSES, np.int64), [], 0
+    for batch in batches:
+        for _, s in shingle_sets(batch.column(1), k):
+            waiting.append(s & np.uint64(CLASSES - 1))
+            held += len(s)
+            if held > CLASSES:
+                counts += np.bincount(np.concatenate(waiting).view(np.int64), minlength=CLASSES)
+                waiting, held = [], 0
+    if held:
+        counts += np.bincount(np.concatenate(waiting).view(np.int64), minlength=CLASSES)
+    found = np.flatnonzero(counts > 1.5 * counts.mean() + 3)
+    yield _longs("class n", np.append(found, -1), np.append(counts[found], counts.sum()))  # -1 stands for all
+
+
+def _run_keys(batches: Iterator[pa.RecordBatch], k: int, percent: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
+    is_common = np.zeros(CLASSES, bool)
+    is_common[common] = True
     seen = set()  # copies within a task are indexed once
     for batch in batches:
         keys, nodes, waiting = [], [], 0
@@ -150,7 +189,7 @@ def _run_keys(batches: Iterator[pa.RecordBatch], k: int, percent: int) -> Iterat
             node = digest(s)
             if len(s) and node not in seen:
                 seen.add(node)
-                keys.append(run_keys(s, percent))
+                keys.append(run_keys(s, percent, is_common[s & np.uint64(CLASSES - 1)]))
                 nodes.append(node)
                 waiting += len(keys[-1])
                 if waiting > 500_000:
@@ -190,15 +229,16 @@ def _compare(table: pa.Table, percent: int) -> pa.Table:
     """All sets of one block with each other, or with those of another block."""
     node, cluster, copies, block, i, j = (table.column(c).to_numpy() for c in ("node", "cluster", "copies", "block", "i", "j"))
     shingles = table.column("shingles").to_pylist()
-    order = np.lexsort((node, cluster))
+    order = np.lexsort((node, block, cluster))
     order = order[np.concatenate(([True], np.diff(node[order]) != 0))]  # repeated rows
     out = []
     for rows in np.split(order, np.flatnonzero(np.diff(cluster[order])) + 1):
         if len(rows) < 2:
             continue
-        linked = linked_sets([unpacked(shingles[r]) for r in rows], percent)
-        if i[0] != j[0]:
-            linked &= block[rows][:, None] != block[rows]
+        split = int((block[rows] == i[0]).sum()) if i[0] != j[0] else 0
+        if i[0] != j[0] and split in (0, len(rows)):
+            continue
+        linked = linked_sets([unpacked(shingles[r]) for r in rows], percent, split)
         n_links = linked @ copies[rows]
         np.fill_diagonal(linked, True)
         root = np.arange(len(rows))
@@ -214,8 +254,11 @@ def _compare(table: pa.Table, percent: int) -> pa.Table:
     return pa.table({"node": found[0], "root": found[1], "n_links": found[2].astype(np.int64)})
 
 
-def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """Which of the sets reach the threshold with each other, as a square matrix with an empty diagonal."""
+def linked_sets(sets: list[np.ndarray], percent: int, split: int = 0) -> np.ndarray:
+    """Which of the sets reach the threshold with each other, as a square matrix with an empty diagonal.
+
+    With ``split``, only the sets before it are compared with those from it on.
+    """
     n = np.array([len(s) for s in sets])
     _, which, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     shared = count[which] > 1
@@ -229,7 +272,12 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
         a, b = np.searchsorted(column, (first, first + width))
         has = np.zeros((len(sets), min(width, int(column[-1]) + 1 - first)), np.float32)
         has[row[a:b], column[a:b] - first] = 1
-        common += has @ has.T
+        if split:
+            common[:split, split:] += has[:split] @ has[split:].T
+        else:
+            common += has @ has.T
+    if split:
+        common += common.T
     common = common.astype(np.int64)
     linked = 100 * common >= percent * (n[:, None] + n - common)
     np.fill_diagonal(linked, False)

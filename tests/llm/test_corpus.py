@@ -89,7 +89,18 @@ def test_similar_sets_share_a_run():
         for _ in range(50):
             a = np.unique(rng.integers(0, 2**64, n, dtype=np.uint64))
             b = a[int(len(a) * 0.15) :]  # the smaller set lies in the larger: similarity 0.85 or a little more
-            assert set(near_duplicates.run_keys(a, 85).tolist()) & set(near_duplicates.run_keys(b, 85).tolist())
+            for share in (0, 0.3, 0.8, 1):  # of the shingles, by their last bits, are common
+                one, other = (near_duplicates.run_keys(s, 85, s % np.uint64(1000) < share * 1000).tolist() for s in (a, b))
+                assert set(one) & set(other)
+
+
+def test_shared_passage_makes_no_candidates(spark):
+    rng = random.Random(4)
+    passage = " ".join(f"p{i}" for i in range(30))
+    rows = [(i, f"{passage} " + " ".join(f"w{rng.randrange(10**6)}" for _ in range(150))) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert 27 <= len(near_duplicates.common_classes(docs, 4)) < 100
+    assert {(r["component_id"] == r["doc_id"], r["n_links"]) for r in near_duplicates.similar_documents(docs).collect()} == {(True, 0)}
 
 
 @needs_tokenizers
