@@ -3,7 +3,7 @@
 Two sets whose Jaccard similarity reaches the threshold differ in few shingles. The shingles of a set,
 in the order of their hashes, are cut into more runs than there can be differences; similar sets then
 share a whole run. So the join index holds combinations of shingles: long runs in large sets, single
-shingles in small ones. Runs that hold nothing but common shingles are left out wherever similar sets
+shingles in small ones. Runs with few or only common shingles are left out wherever similar sets
 must share another one, so a passage that thousands of documents share makes no candidates by itself.
 Candidates are compared exactly, in blocks of bounded size.
 """
@@ -127,9 +127,9 @@ def run_keys(shingles: np.ndarray, percent: int, common: np.ndarray) -> np.ndarr
 
     With n shingles in the smaller set, similar sets differ in at most ``n * (100 - percent) / percent``
     shingles. Sets are classed by size; a class has more runs than its sets can have differences, and
-    a set also takes the runs of lower classes in which a smaller partner can lie. Runs of ``common``
-    shingles alone, and empty ones, count only for sets with so many of them that the others might all
-    differ.
+    a set also takes the runs of lower classes in which a smaller partner can lie. Runs with few shingles
+    that aren't ``common``, and empty ones, count only for sets with so many of them that the others
+    might all differ.
     """
     n, spread, keys = len(shingles), 100 - percent, []
     rare = ~common
@@ -138,14 +138,18 @@ def run_keys(shingles: np.ndarray, percent: int, common: np.ndarray) -> np.ndarr
         high = low + low // 2 + 1
         if high * 100 > n * percent:
             differences = (high - 1) * spread // percent
-            runs = differences + 4 + differences // 12
+            runs = differences + 4 + differences // 4
             run = ((shingles >> np.uint64(32)) * np.uint64(runs) >> np.uint64(32)).astype(np.int64)
             first = np.flatnonzero(np.diff(run, prepend=-1))
             label = np.uint64(low << 32) + run[first].astype(np.uint64)
             key = mix(np.add.reduceat(mix(shingles), first) + mix(label))
-            telling = np.logical_or.reduceat(rare, first)
+            n_rare = np.add.reduceat(rare, first, dtype=np.int64)
             equal = runs - differences  # so many runs at least are the same in similar sets
-            keys.append(key if runs - telling.sum() >= equal else key[telling])
+            for least in (3, 2, 1, 0):
+                telling = n_rare >= least
+                if runs - telling.sum() < equal:
+                    break
+            keys.append(key[telling])
             if runs - len(first) >= equal:
                 empty = np.setdiff1d(np.arange(runs), run)
                 keys.append(mix(mix(np.uint64(low << 32) + empty.astype(np.uint64))))
