@@ -23,6 +23,8 @@ from panelspark.llm.text_arrays import combined, mix, span_hashes, text_chunks,
 
 #: Sets that are compared with each other in one step; larger candidate groups are compared block by block.
 SETS_AT_ONCE = 1500
+#: Shingles that are matched in one step, which bounds the temporary arrays.
+SHINGLES_AT_ONCE = 1_000_000
 #: Bytes of each shingle's hash that are sent for the comparison: two shingles look alike once in 10^12.
 SENT_BYTES = 5
 #: Shingles are counted in this many classes, by their last bits, to find the common ones.
@@ -243,11 +245,11 @@ def _compare(table: pa.Table, percent: int) -> pa.Table:
         if i[0] != j[0] and split in (0, len(rows)):
             continue
         linked = linked_sets([unpacked(shingles[r]) for r in rows], percent, split)
-        n_links = linked @ copies[rows]
+        n_links = np.array([copies[rows[own]].sum() for own in linked])
         np.fill_diagonal(linked, True)
         root = np.arange(len(rows))
         while True:
-            lower = np.where(linked, root, len(rows)).min(1)
+            lower = np.array([root[own].min() for own in linked])
             lower = lower[lower]
             if (lower == root).all():
                 break
@@ -264,11 +266,27 @@ def linked_sets(sets: list[np.ndarray], percent: int, split: int = 0) -> np.ndar
     With ``split``, only the sets before it are compared with those from it on.
     """
     n = np.array([len(s) for s in sets])
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    steps = -(-int(n.sum()) // SHINGLES_AT_ONCE)
+    edges = np.array([i * 2**64 // steps for i in range(1, steps)], np.uint64)
+    for part in zip(*(np.split(s, np.searchsorted(s, edges)) for s in sets), strict=True):
+        _count_common(part, common, split)
+    if split:
+        common += common.T
+    linked = np.zeros(common.shape, bool)
+    for i in range(0, len(sets), 256):
+        both = common[i : i + 256].astype(np.int64)
+        linked[i : i + 256] = 100 * both >= percent * (n[i : i + 256, None] + n - both)
+    np.fill_diagonal(linked, False)
+    return linked
+
+
+def _count_common(sets: tuple[np.ndarray, ...], common: np.ndarray, split: int) -> None:
+    """Add to ``common`` how many shingles each two sets share."""
     _, which, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     shared = count[which] > 1
     column = (np.cumsum(count > 1) - 1)[which[shared]]
-    row = np.repeat(np.arange(len(sets)), n)[shared]
-    common = np.zeros((len(sets), len(sets)), np.float32)
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])[shared]
     order = np.argsort(column, kind="stable")
     column, row = column[order], row[order]
     width = 4096
@@ -280,9 +298,3 @@ def linked_sets(sets: list[np.ndarray], percent: int, split: int = 0) -> np.ndar
             common[:split, split:] += has[:split] @ has[split:].T
         else:
             common += has @ has.T
-    if split:
-        common += common.T
-    common = common.astype(np.int64)
-    linked = 100 * common >= percent * (n[:, None] + n - common)
-    np.fill_diagonal(linked, False)
-    return linked

@@ -83,6 +83,19 @@ def test_packed_shingles_keep_their_leading_bytes():
     assert not len(near_duplicates.unpacked(near_duplicates.packed(shingles[:0])))
 
 
+def test_sets_are_linked_alike_in_any_number_of_steps(monkeypatch):
+    rng = np.random.default_rng(6)
+    base = rng.integers(0, 2**64, 300, np.uint64)
+    sets = [np.unique(np.concatenate((base[rng.random(300) < 0.95], rng.integers(0, 2**64, 5, np.uint64)))) for _ in range(20)]
+    want = np.array([[a is not b and 100 * len(np.intersect1d(a, b)) >= 88 * len(np.union1d(a, b)) for b in sets] for a in sets])
+    assert 0 < want.sum() < 380
+    for at_once in (10**6, 700):
+        monkeypatch.setattr(near_duplicates, "SHINGLES_AT_ONCE", at_once)
+        assert (near_duplicates.linked_sets(sets, 88) == want).all()
+        apart = near_duplicates.linked_sets(sets, 88, split=8)
+        assert (apart[:8, 8:] == want[:8, 8:]).all() and not apart[:8, :8].any() and (apart == apart.T).all()
+
+
 def test_similar_sets_share_a_run():
     rng = np.random.default_rng(3)
     for n in (6, 9, 40, 300):
