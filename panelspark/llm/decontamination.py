@@ -2,7 +2,8 @@
 
 Texts become templates: numbers, units after numbers and names turn into typed placeholders. Windows of
 template words are hash-joined with those of the benchmark. What stands in the placeholders must then
-be consistent: the same value of the item always became the same value in the document.
+be consistent: the same value of the item always became the same value in the document. As capitals
+tell names only in ordinary spelling, windows with names are also matched word for word in lower case.
 """
 
 from __future__ import annotations
@@ -16,6 +17,9 @@ WINDOW = 8
 #: Windows with fewer ordinary words than this say too little to match.
 MIN_LITERALS = 4
 MARKS = ".,;:!?\"'()[]"
+#: Of a window's number, the lowest four bits count placeholders, the next four names taken as words.
+PLACEHOLDERS, NAMES = 15, 240
+NUMBER, UNIT, NAME = 0x101, 0x201, 0x301
 UNITS = ("mm", "cm", "m", "km", "g", "kg", "mg", "t", "ml", "l", "s", "min", "h", "days", "hours", "minutes", "miles", "feet", "inches", "pounds", "dollars", "euros", "percent", "%", "$", "€")
 
 
@@ -29,19 +33,20 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5)
     """
     items = stored(_with_template(benchmark.select("item_id", "text").distinct()), "benchmark")
     known = stored(_windows(items, "item_id"), "benchmark-windows")
-    sizes = known.groupBy("item_id").agg(F.count("*").alias("n_windows"))
+    sizes = known.groupBy("item_id").agg(*_places_of("position"))
+    sizes = sizes.select("item_id", F.col("in_template").alias("n_template"), F.col("in_any").alias("n_windows"))
     wanted = bounded(known.withColumnRenamed("position", "item_position"))
     docs = docs.select("doc_id", "text").where("text is not null")
-    hits = _windows(_with_template(docs).drop("text"), "doc_id").join(wanted, "window")
-    places = hits.groupBy("doc_id", "item_id", (F.col("position") - F.col("item_position")).alias("start")).agg(F.count_distinct("item_position").alias("found"))
-    places = places.join(sizes, "item_id").withColumn("share", F.col("found") / F.col("n_windows")).where(F.col("share") >= min_share)
+    hits = _windows(_with_template(docs).drop("text"), "doc_id").drop("template").join(wanted, "window")
+    places = hits.groupBy("doc_id", "item_id", (F.col("position") - F.col("item_position")).alias("start")).agg(*_places_of("item_position"))
+    places = places.join(sizes, "item_id").withColumn("share", _share()).where(F.col("share") >= min_share)
     places = stored(places.select("doc_id", "item_id", "start", "share"), "benchmark-places")
 
     holders = docs.join(bounded(places.select("doc_id").distinct()), "doc_id")
     there = _with_template(holders).select("doc_id", F.col("_words").alias("_there"), F.col("_template").alias("_there_template"))
     both = places.join(there, "doc_id").join(items, "item_id")
     slots = F.filter(
-        F.transform("_words", lambda w, i: F.struct(w.alias("value"), F.get("_there", i + F.col("start")).alias("became"), (F.get("_template", i).bitwiseAND(F.lit(1)) * F.coalesce(F.get("_there_template", i + F.col("start")) == F.get("_template", i), F.lit(False)).cast("int")).alias("slot"))),
+        F.transform("_words", lambda w, i: F.struct(F.lower(w).alias("value"), F.lower(F.get("_there", i + F.col("start"))).alias("became"), (F.get("_template", i).bitwiseAND(F.lit(1)) * F.coalesce(F.get("_there_template", i + F.col("start")) == F.get("_template", i), F.lit(False)).cast("int")).alias("slot"))),
         lambda x: x["slot"] == 1,
     )
     both = both.select("doc_id", "item_id", "start", "share", slots.alias("_slots"))
@@ -50,11 +55,22 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5)
     return both.where(consistent).groupBy("doc_id", "item_id", "start").agg(F.max("share").alias("share"), F.max(verbatim).alias("verbatim"))
 
 
+def _places_of(position: str) -> tuple[Column, Column]:
+    """How many places of an item have windows with names as placeholders, and windows of either kind."""
+    return F.count_distinct(F.when(F.col("template"), F.col(position))).alias("in_template"), F.count_distinct(position).alias("in_any")
+
+
+def _share() -> Column:
+    """The part of an item found: of its windows with names as placeholders or of all, whichever is more."""
+    return F.greatest(F.try_divide("in_template", "n_template"), F.col("in_any") / F.col("n_windows"))
+
+
 def _with_template(rows: DataFrame) -> DataFrame:
-    """Add ``_words`` (outer punctuation stripped) and ``_template``, a number for each word.
+    """Add ``_words`` (outer punctuation stripped), ``_template`` and ``_plain``, each a number for each word.
 
     A word that begins with a digit is a number, a unit counts after a number, and a capitalised word
     within a sentence is a name: these placeholders are odd. Other words are even hashes, A-Z as a-z.
+    In ``_plain`` names are hashes too, marked as names.
     """
     own = rows.columns
     raw = F.filter(F.split(F.coalesce("text", F.lit("")), r"[ \t\n\x0B\f\r]+"), lambda w: w != "")
@@ -63,23 +79,40 @@ def _with_template(rows: DataFrame) -> DataFrame:
     def kind(w: Column, i: Column) -> Column:
         first, before = F.substring(w, 1, 1), F.get("_raw", i - 1)
         number = first.between("0", "9")
-        unit = w.isin(*UNITS) & F.substring(before, 1, 1).between("0", "9")
+        unit = F.lower(w).isin(*UNITS) & F.substring(before, 1, 1).between("0", "9")
         name = (first != F.lower(first)) & (i > 0) & ~F.substring(before, -1, 1).isin(".", "!", "?", ":")
-        literal = F.xxhash64(F.lower(w)).bitwiseAND(F.lit(-2))
-        return F.when(number, 1).when(unit, 3).when(name, 5).otherwise(literal)
+        literal = F.xxhash64(F.lower(w)).bitwiseAND(F.lit(~(PLACEHOLDERS | NAMES)))
+        return F.when(number, NUMBER).when(unit, UNIT).otherwise(literal + F.when(name, 16).otherwise(0))
 
-    return rows.select(*own, "_words", F.transform("_words", kind).alias("_template"))
+    rows = rows.select(*own, "_words", F.transform("_raw", lambda _, i: kind(F.get("_words", i), i)).alias("_plain"))
+    return rows.withColumn("_template", F.transform("_plain", lambda h: F.when(h.bitwiseAND(F.lit(NAMES)) > 0, NAME).otherwise(h)))
 
 
 def _windows(rows: DataFrame, *keys: str) -> DataFrame:
-    """A row for each window of a template: its hash and its position."""
-    n = WINDOW
-    step = rows.select(*keys, F.col("_template").alias("_h"), F.transform("_template", lambda h: h.bitwiseAND(F.lit(1))).alias("_slots"))
+    """A row for each window that says enough: its position, its hash and whether its names are placeholders.
+
+    Windows with names have a second row, in which the names are words like others.
+    """
+    kinds = ("_template", "_plain")
+    step = rows.select(*keys, *kinds)
     width = 1
-    while width < n:  # windows of twice the width, by joining each with the one that follows it
-        later = F.slice("_h", width + 1, F.greatest(F.size("_h") - width, F.lit(0)))
-        slots = F.slice("_slots", width + 1, F.greatest(F.size("_slots") - width, F.lit(0)))
-        step = step.select(*keys, F.zip_with(F.slice("_h", 1, F.size(later)), later, lambda a, b: F.xxhash64(a, b)).alias("_h"), F.zip_with(F.slice("_slots", 1, F.size(slots)), slots, lambda a, b: a + b).alias("_slots"))
+
+    def joined(a: Column, b: Column) -> Column:
+        counts = F.lit(PLACEHOLDERS | NAMES)
+        own = F.xxhash64(a.bitwiseAND(F.lit(~NAMES)), b.bitwiseAND(F.lit(~NAMES)))
+        return own.bitwiseAND(F.lit(~(PLACEHOLDERS | NAMES))) + a.bitwiseAND(counts) + b.bitwiseAND(counts)
+
+    while width < WINDOW:  # windows of twice the width, by joining each with the one that follows it
+        rest = F.greatest(F.size("_plain") - width, F.lit(0))
+        step = step.select(*keys, *(F.zip_with(F.slice(k, 1, rest), F.slice(k, width + 1, rest), joined).alias(k) for k in kinds))
         width *= 2
-    telling = F.zip_with("_h", "_slots", lambda h, slots: F.when(slots <= n - MIN_LITERALS, h))
-    return step.select(*keys, F.posexplode(telling).alias("position", "window")).where("window is not null")
+
+    def telling(kind: str) -> Column:
+        def row(h: Column, i: Column) -> Column:
+            enough = h.bitwiseAND(F.lit(PLACEHOLDERS)) <= WINDOW - MIN_LITERALS
+            wanted = enough if kind == "_template" else enough & (h.bitwiseAND(F.lit(NAMES)) > 0)
+            return F.when(wanted, F.struct(i.alias("position"), h.bitwiseAND(F.lit(~NAMES)).alias("window"), F.lit(kind == "_template").alias("template")))
+
+        return F.filter(F.transform(kind, row), lambda x: x.isNotNull())
+
+    return step.select(*keys, F.inline(F.concat(*map(telling, kinds))))

@@ -202,6 +202,14 @@ def test_leaks_with_consistent_changes(spark, no_docs):
     assert decontamination.contaminated(no_docs, benchmark).count() == 0
 
 
+def test_leaks_in_capitals(spark):
+    item = "A train from Paris carries 120 people and 35 kg of mail to Rome before 120 more get on near Paris station"
+    rows = [(1, f"Before it. {item.upper()}. After it."), (2, f"Before it. {item.title()}. After it."), (3, item.upper().replace("120", "80"))]
+    for text in (item, item.upper()):
+        found = decontamination.contaminated(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(7, text)], "item_id long, text string"))
+        assert sorted((r["doc_id"], r["start"], r["verbatim"]) for r in found.collect()) == [(1, 2, True), (2, 2, True), (3, 0, False)]
+
+
 def test_suffix_tree_scores(spark, docs, texts, no_docs):
     learned = F.crc32(F.col("doc_id").cast("string")) % 5 != 1
     tree = suffix_tree.learn(docs.where(learned))
