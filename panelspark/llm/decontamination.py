@@ -4,11 +4,12 @@ Texts become templates: numbers, units after numbers and names turn into typed p
 template words are hash-joined with those of the benchmark. What stands in the placeholders must then
 be consistent: the same value of the item always became the same value in the document. As capitals
 tell names only in ordinary spelling, windows with names are also matched word for word in lower case.
+Words added or left out shift what follows, so windows found at neighbouring starts count together.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelspark.llm.graph import bounded, stored
@@ -27,8 +28,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5)
     """Documents that hold benchmark items, word for word or with consistently changed values.
 
     One row for each document, item and place: doc_id, item_id, start (word of the document where the
-    item begins or would begin), share of the item's windows found there, and verbatim (no value
-    changed). NULL or empty texts, and items without a window of eight words, match nothing. Documents
+    item begins or would begin, by most of its windows), share of the item's windows found there, and
+    verbatim (no value changed). NULL or empty texts, and items without a window of eight words, match nothing. Documents
     that share a doc_id count as one. Other columns are ignored.
     """
     items = stored(_with_template(benchmark.select("item_id", "text").distinct()), "benchmark")
@@ -38,23 +39,63 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5)
     wanted = bounded(known.withColumnRenamed("position", "item_position"))
     docs = docs.select("doc_id", "text").where("text is not null")
     hits = _windows(_with_template(docs).drop("text"), "doc_id").drop("template").join(wanted, "window")
-    places = hits.groupBy("doc_id", "item_id", (F.col("position") - F.col("item_position")).alias("start")).agg(*_places_of("item_position"))
-    places = places.join(sizes, "item_id").withColumn("share", _share()).where(F.col("share") >= min_share)
-    places = stored(places.select("doc_id", "item_id", "start", "share"), "benchmark-places")
+    places = _places(hits.withColumn("start", F.col("position") - F.col("item_position")), bounded(stored(sizes, "benchmark-sizes")))
+    places = stored(places.withColumn("share", _share()).where(F.col("share") >= min_share).select("doc_id", "item_id", "start", "share", "runs"), "benchmark-places")
 
     holders = docs.join(bounded(places.select("doc_id").distinct()), "doc_id")
     there = _with_template(holders).select("doc_id", F.col("_words").alias("_there"), F.col("_template").alias("_there_template"))
+    there = there.withColumn("_there_names", _whole_names("_there", "_there_template"))
     both = places.join(there, "doc_id").join(items, "item_id")
-    slots = F.filter(
-        F.transform("_words", lambda w, i: F.struct(F.lower(w).alias("value"), F.lower(F.get("_there", i + F.col("start"))).alias("became"), (F.get("_template", i).bitwiseAND(F.lit(1)) * F.coalesce(F.get("_there_template", i + F.col("start")) == F.get("_template", i), F.lit(False)).cast("int")).alias("slot"))),
-        lambda x: x["slot"] == 1,
-    )
-    both = both.select("doc_id", "item_id", "start", "share", slots.alias("_slots"))
-    consistent = F.size(F.array_distinct("_slots")) == F.size(F.array_distinct("_slots.value"))
+
+    def slots(run: Column) -> Column:
+        """The placeholders in a run's windows: the item's value, the document's word and the whole name it belongs to."""
+        covered = F.array_distinct(F.flatten(F.transform(run["positions"], lambda p: F.sequence(p, p + WINDOW - 1))))
+        same = F.filter(covered, lambda i: (F.get("_template", i).bitwiseAND(F.lit(1)) == 1) & (F.get("_there_template", i + run["at"]) == F.get("_template", i)))
+        return F.transform(same, lambda i: F.struct(F.lower(F.get("_words", i)).alias("value"), F.lower(F.get("_there", i + run["at"])).alias("became"), F.get("_there_names", i + run["at"]).alias("name")))
+
+    def one(value: Column, field: str) -> Column:
+        return F.size(F.array_distinct(F.transform(F.filter("_slots", lambda x: x["value"] == value), lambda x: x[field]))) == 1
+
+    both = both.select("doc_id", "item_id", "start", "share", F.flatten(F.transform("runs", slots)).alias("_slots"))
+    consistent = F.forall(F.array_distinct("_slots.value"), lambda v: one(v, "became") | one(v, "name"))
     verbatim = F.forall("_slots", lambda x: x["value"] == x["became"])
     return both.where(consistent).groupBy("doc_id", "item_id", "start").agg(F.max("share").alias("share"), F.max(verbatim).alias("verbatim"))
 
 
+def _places(hits: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Gather windows found at neighbouring starts: a row for each place, with ``runs`` of windows that share a start.
+
+    Starts are neighbours up to half an item apart, or a window. Where a window of the item is found at
+    several of them, the start with most windows has it.
+    """
+    place = ["doc_id", "item_id", "place"]
+    starts = hits.groupBy("doc_id", "item_id", "start").agg(F.collect_set(F.struct("item_position", "template")).alias("found")).join(sizes, "item_id")
+    in_order = Window.partitionBy("doc_id", "item_id").orderBy("start")
+    far = F.col("start") - F.lag("start").over(in_order) > F.greatest(F.lit(WINDOW), F.col("n_windows") / 2)
+    starts = starts.withColumn("far", F.coalesce(far.cast("int"), F.lit(0))).withColumn("place", F.sum("far").over(in_order))
+    found = starts.select(*place, "n_template", "n_windows", "start", F.size("found").alias("n"), F.inline("found"))
+    best = found.groupBy(*place, "n_template", "n_windows", "item_position").agg(F.max_by("start", F.struct("n", -F.col("start"))).alias("start"), F.max("template").alias("template"))
+    runs = best.groupBy(*place, "n_template", "n_windows", "start").agg(F.collect_list("item_position").alias("positions"), F.count_if("template").alias("in_template"))
+    size = F.size("positions")
+    return runs.groupBy(*place, "n_template", "n_windows").agg(
+        F.max_by("start", F.struct(size, -F.col("start"))).alias("start"),
+        F.sum("in_template").alias("in_template"),
+        F.sum(size).alias("in_any"),
+        F.collect_list(F.struct(F.col("start").alias("at"), "positions")).alias("runs"),
+    )
+
+
+def _whole_names(words: str, template: str) -> Column:
+    """For each word a hash of the name it belongs to, as names can have several words; other words stand alone."""
+
+    def marked(w: Column, i: Column) -> Column:
+        goes_on = (F.get(template, i) == NAME) & (F.get(template, i - 1) == NAME)
+        return F.concat(F.when(goes_on, "\x01").otherwise("\x02"), F.translate(F.lower(w), "\x01\x02", ""))
+
+    names = F.split(F.array_join(F.transform(words, marked), ""), "\x02")
+    return F.flatten(F.transform(F.slice(names, 2, F.size(names)), lambda x: F.array_repeat(F.xxhash64(x), F.size(F.split(x, "\x01")))))
+
+
 def _places_of(position: str) -> tuple[Column, Column]:
     """How many places of an item have windows with names as placeholders, and windows of either kind."""
     return F.count_distinct(F.when(F.col("template"), F.col(position))).alias("in_template"), F.count_distinct(position).alias("in_any")

@@ -210,6 +210,14 @@ def test_leaks_in_capitals(spark):
         assert sorted((r["doc_id"], r["start"], r["verbatim"]) for r in found.collect()) == [(1, 2, True), (2, 2, True), (3, 0, False)]
 
 
+def test_leaks_with_words_added_or_removed(spark):
+    item = "A train from Paris carries 120 people and 35 kg of mail to the coast before some more of them get on near the old Paris station by the river"
+    texts = [item.replace("to the coast", "quickly to the coast"), item.replace("mail to the coast", "mail to coast"), item.replace("Paris", "New York"), item.replace("Paris", "New York", 1).replace("Paris", "Rome")]
+    docs = spark.createDataFrame([(i, f"Before it. {t}. After it.") for i, t in enumerate(texts)], "doc_id long, text string")
+    found = decontamination.contaminated(docs, spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["verbatim"]) for r in found) == [(0, True), (1, True), (2, False)]
+
+
 def test_suffix_tree_scores(spark, docs, texts, no_docs):
     learned = F.crc32(F.col("doc_id").cast("string")) % 5 != 1
     tree = suffix_tree.learn(docs.where(learned))
