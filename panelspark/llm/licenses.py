@@ -12,12 +12,13 @@ from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import partial
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Wordings of license notices by SPDX identifier.
+#: Wordings of license notices by SPDX identifier; those that SPDX doesn't list begin with LicenseRef.
 NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
@@ -28,6 +29,7 @@ NOTICES = (
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
 )
 
 FOUND = "doc_id long, license string, notice int, coverage double, first_char long, last_char long"
@@ -69,6 +71,11 @@ def longest_increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return run[::-1]
 
 
+def spare_words(notice: list[str], min_coverage: float) -> int:
+    """How many words of a notice a passage may lack; products such as 0.07 * 100 may lie just above a whole number."""
+    return len(notice) - ceil(min_coverage * len(notice) - 1e-9)
+
+
 def find_notices(text: str, notices: list[list[str]], min_coverage: float) -> list[tuple[int, float, int, int]]:
     """Notices of which one passage of the text covers enough: (notice, coverage, first and last character).
 
@@ -83,17 +90,18 @@ def find_notices(text: str, notices: list[list[str]], min_coverage: float) -> li
     found = []
     for number, notice in enumerate(notices):
         known = [w for w in dict.fromkeys(notice) if w in places]
-        if sum(w in places for w in notice) < min_coverage * len(notice):
+        spare = spare_words(notice, min_coverage)
+        if sum(w in places for w in notice) < len(notice) - spare:
             continue
         # enough words that at least one of them must stand in a passage that reaches the coverage
-        rare = sorted(known, key=lambda w: len(places[w]))[: int((1 - min_coverage) * len(notice)) + 1]
+        rare = sorted(known, key=lambda w: len(places[w]))[: spare + 1]
         done = -1
         for i in sorted({i for w in rare for i in places[w]}):
             if i <= done:
                 continue
             start = max(done + 1, i - len(notice) - 2)
             pairs = patience(notice, words[start : i + len(notice) + 2])
-            if len(pairs) >= min_coverage * len(notice):
+            if len(pairs) >= len(notice) - spare:
                 first, last = start + pairs[0][1], start + pairs[-1][1]
                 found.append((number, len(pairs) / len(notice), spans[first][0], spans[last][1]))
                 done = last
@@ -114,7 +122,7 @@ def license_notices(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTI
 def _search(batches: Iterator[pa.RecordBatch], notices: tuple[tuple[str, str], ...], min_coverage: float) -> Iterator[pa.RecordBatch]:
     words = [[w.lower() for w in _WORD.findall(text)] for _, text in notices]
     # A passage may lack some words of a notice; of its longest words one more than that must leave one.
-    telling = {w for n in words for w in sorted(n, key=len)[-int((1 - min_coverage) * len(n)) - 1 :]}
+    telling = {w for n in words for w in sorted(n, key=len)[-spare_words(n, min_coverage) - 1 :]}
     for batch in batches:
         rows = []
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):

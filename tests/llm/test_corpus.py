@@ -249,6 +249,13 @@ def test_patience_alignment_finds_edited_notices(spark):
     assert sorted((r["doc_id"], r["license"]) for r in found) == [(1, "Apache-2.0"), (2, "MIT")]
 
 
+def test_short_notices_lack_a_word_or_stand_alone(spark):
+    far = "It was released long ago. " + "Other words follow here. " * 20
+    rows = [(1, f"{far}It is available under the MIT License."), (2, "Some text.\nAll rights reserved.\nMore text."), (3, f"{far}All is well.")]
+    found = licenses.license_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["license"], r["coverage"]) for r in found) == [(1, "MIT", 0.8), (2, "LicenseRef-All-Rights-Reserved", 1.0)]
+
+
 def test_main_texts(spark):
     article = "<nav>Menu</nav><article><h1>A &amp; B</h1><p>One\n two<br>three</p><aside>More</aside><div class='comments'>Nice!</div><script>x('</p>')</script></article><footer>End</footer>"
     loose = [(i, f"http://h.example/{i}", f"<div>Please read all our other pages</div><p>Text number{i} stands alone{i}</p><div class=sidebar>Side</div>") for i in range(2, 5)]
