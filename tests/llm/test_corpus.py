@@ -264,6 +264,15 @@ def test_main_texts(spark):
     assert found == {1: "A & B\n\nOne two three", 2: "Text number2 stands alone2", 3: "Text number3 stands alone3", 4: "Text number4 stands alone4", 5: "", 6: "", 7: "cut &"}
 
 
+def test_paragraphs_keep_phrases_that_other_pages_share(spark):
+    notice = "<p>All our pages are kept by volunteers</p>"
+    texts = [f"Story{i} begins here and at the end of the day it was over{i}" for i in range(12)]
+    texts[11] = texts[10]  # an article that stands on two pages
+    rows = [(i, f"http://h.example/{i}", f"{notice}<p>{t}</p>") for i, t in enumerate(texts)]
+    found = html_text.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == dict(enumerate(texts))
+
+
 def test_urls_are_judged_at_fetch_time(spark):
     changes = [("bad.example", 10, True), ("bad.example", 20, False), ("bad.example", 30, True), ("ok.example/Spam/", 10, True), (None, 1, True)]
     captures = [("http://www.bad.example/x", 9), ("http://bad.example/", 10), ("http://bad.example/", 20), ("https://bad.example:80?q", 31), ("http://ok.example/spam/page?x=1", 15), ("http://ok.example/other", 15), ("http://notbad.example", 15), (None, 15), ("http://bad.example/", None)]
