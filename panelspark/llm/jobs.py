@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.llm import decontamination, html_text, language, licenses, near_duplicates, packing, quality, suffix_tree, token_shards
+from panelspark.llm import decontamination, html_text, language, lexical_search, licenses, near_duplicates, packing, quality, suffix_tree, token_shards, vantage_trees
 from panelspark.llm.graph import stored
 from panelspark.sources.tables import new_work_dir, read_table
 
@@ -77,3 +77,13 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every license notice in the documents, with its place and how much of the known wording is there."""
     return licenses.license_notices(read_table(spark, tables_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 vectors with the largest inner product for every twentieth embedding, from all embeddings."""
+    return vantage_trees.nearest_vectors(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def best_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return lexical_search.best_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), k=50)

@@ -88,12 +88,12 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, fold_
     return mix(np.add.reduceat(terms, begin) + lengths.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
-def word_spans(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and lengths of the words ``[^\\x20\\x09-\\x0D]+`` of all texts, and the text each lies in."""
+def word_spans(texts: Texts, separates: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and lengths of the words of all texts, and the text each lies in; ``separates`` marks the bytes between words."""
     n = len(texts.data)
     if not n:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    solid = ~IS_SPACE[texts.data]
+    solid = ~separates[texts.data]
     edge = np.zeros(n + 1, bool)  # where a text begins, a word can't go on
     edge[texts.offsets] = True
     starts = np.flatnonzero(solid & (edge[:-1] | ~np.concatenate(([False], solid[:-1]))))
