@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.operators import quality, revisions
-from panelspark.plans import diagnostics, incremental, ingest, layers, marts, refresh
-from panelspark.sources import landed, landing, tables
+from panelspark.plans import clean, diagnostics, incremental, ingest, layers, marts, refresh
+from panelspark.sources import landed, landing, source_files, tables
 from panelspark.sources.tables import read_table
 from panelspark.streaming import jobs as stream_jobs
 
@@ -38,12 +38,7 @@ def _publish(spark: SparkSession, tables_dir: str, name: str, df: DataFrame,
     Tables lie in one folder for each input folder, so later builds replace them where their
     readers look for them.
     """
-    path = f"{table_folder(spark, tables_dir)}/{name}"
-    if order:
-        tables.write_clustered(df, path, order)
-    else:
-        tables.write_replace(df, path)
-    return spark.read.parquet(path)
+    return tables.publish(df, f"{table_folder(spark, tables_dir)}/{name}", order or ())[0]
 
 
 def stage_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -344,8 +339,7 @@ def retry_unfinished_landings(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def load_raw_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows parsed from every landed file; written (replacing) with the quarantine beside it."""
-    out = ingest.load_raw_table(_lines(spark, tables_dir), table_folder(spark, tables_dir))
-    return spark.read.parquet(out["raw"])
+    return ingest.load_raw_table(_lines(spark, tables_dir), table_folder(spark, tables_dir))
 
 
 def quarantine_malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -378,6 +372,64 @@ def load_new_landed_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                                      _raw(spark, tables_dir))
 
 
+def _landed_source_files(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Land what has not landed yet; returns the verdict on each fetch and the landed files."""
+    fetches, zone = read_table(spark, tables_dir, "source_files"), f"{table_folder(spark, tables_dir)}-files"
+    judged = source_files.judge_fetches(fetches)
+    source_files.land_files(fetches, judged, zone)
+    return judged, source_files.landed_files(spark, judged, zone)
+
+
+def land_source_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per fetch, whether its path landed with it and why not; the first intact body of each path becomes a file."""
+    return _landed_source_files(spark, tables_dir)[0]
+
+
+def load_source_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows of all landed source files, line breaks in quotes included; written (replacing) with a quarantine."""
+    return source_files.load_files(_landed_source_files(spark, tables_dir)[1], table_folder(spark, tables_dir))
+
+
+# --- clean staging and published report tables -----------------------------------
+
+
+def stage_clean_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staging with one clean row for every country and year; written with a quarantine of invalid raw rows."""
+    return clean.stage_clean(_raw(spark, tables_dir), table_folder(spark, tables_dir))
+
+
+def published_marts(spark: SparkSession) -> str:
+    """The folder in which dashboards find the report tables, whatever they were built from."""
+    return f"{tables.shared_dir(spark)}/marts"
+
+
+def publish_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean staging and the three report tables from it, published; returns their rows and GDP per year."""
+    clean.publish_marts(stage_clean_panel(spark, tables_dir), published_marts(spark))
+    return clean.published_years(spark, published_marts(spark))
+
+
+def refresh_from_source_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land, load, clean, check and publish fetched files; returns how much of each reaches the report tables.
+
+    The declared rules judge staging, then the published tables; their report is the table ``source_report``.
+    """
+    place, rules = table_folder(spark, tables_dir), _rules(spark, tables_dir)
+    judged, files = _landed_source_files(spark, tables_dir)
+    raw = source_files.load_files(files, place)
+    landed_at = read_table(spark, tables_dir, "source_files").select("file_id", "fetched_at")
+    staging = clean.stage_clean(clean.as_deliveries(raw, landed_at), f"{place}/from-files")
+    report = quality.quality_report(staging, rules, "staging")
+    if not report.where("blocking and not coalesce(passed, false)").count():
+        clean.publish_marts(staging, published_marts(spark))
+        for layer, name in zip(layers.MARTS, clean.MARTS, strict=True):
+            report = report.union(quality.quality_report(tables.published(spark, f"{published_marts(spark)}/{name}"), rules, layer))
+    tables.publish(report.coalesce(1), f"{place}/source_report")
+    unloaded = tables.published(spark, f"{place}/source_quarantine").select("file_id")
+    records = raw.select("file_id").union(unloaded).groupBy("file_id").agg(F.count("*").alias("records"))
+    return clean.follow_files(judged, records, raw, landed_at)
+
+
 # --- revisions -----------------------------------------------------------------
 
 
@@ -450,17 +502,17 @@ def _continued(spark: SparkSession, tables_dir: str, kind: str, names: tuple[str
     return state
 
 
-def _state(spark: SparkSession, tables_dir: str, kind: str, names: tuple[str, ...]) -> str:
-    fp = tables.fingerprint(spark, *[tables.table_path(tables_dir, n) for n in names])
-    return f"{tables.shared_dir(spark)}/{kind}-{fp}"
+def _input_tag(spark: SparkSession, tables_dir: str, kind: str, names: tuple[str, ...]) -> str:
+    """What marks the tables that a refresh of this kind builds from these input files."""
+    return kind + tables.fingerprint(spark, *[tables.table_path(tables_dir, n) for n in names])
 
 
 def refresh_all(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Full run from landed files to raw, staging and marts; returns the check report."""
+    """Full run from landed files to raw, staging and marts, which it replaces; returns the check report."""
     names = ("panel_raw", "landed_lines", "land_runs", "check_rules")
     return refresh.refresh_all(spark, _raw(spark, tables_dir), _lines(spark, tables_dir), _runs(spark, tables_dir),
-                               _rules(spark, tables_dir), _state(spark, tables_dir, "refresh", names),
-                               zone=landing_zone(spark, tables_dir))
+                               _rules(spark, tables_dir), table_folder(spark, tables_dir),
+                               _input_tag(spark, tables_dir, "full", names), zone=landing_zone(spark, tables_dir))
 
 
 def resume_refresh_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -470,9 +522,8 @@ def resume_refresh_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def refresh_from_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild staging and the marts from the raw table as it stands; returns their check report."""
-    names = ("panel_raw", "check_rules")
-    return refresh.refresh_from_staging(spark, _raw(spark, tables_dir), _rules(spark, tables_dir),
-                                        _state(spark, tables_dir, "restage", names))
+    return refresh.refresh_from_staging(spark, _raw(spark, tables_dir), _rules(spark, tables_dir), table_folder(spark, tables_dir),
+                                        _input_tag(spark, tables_dir, "staged", ("panel_raw", "check_rules")))
 
 
 # --- streaming -------------------------------------------------------------------
@@ -555,8 +606,8 @@ def refresh_one_mart(spark: SparkSession, tables_dir: str, mart: str = "share")
 
     Staging is taken as it stands, and built only if there is none yet; all other tables stay.
     """
-    path = f"{table_folder(spark, tables_dir)}/staging"
-    staged = spark.read.parquet(path) if tables.is_complete(spark, path) else stage_panel(spark, tables_dir)
+    version = tables.current_version(spark, f"{table_folder(spark, tables_dir)}/staging")
+    staged = spark.read.parquet(version) if version else stage_panel(spark, tables_dir)
     table = _publish(spark, tables_dir, mart, layers.build_marts(staged)[mart], layers.MART_ORDER[mart])
     return layers.layer_report(table, _rules(spark, tables_dir), mart,
                                ("rule_id", "table_name", "check_name", "column_name", "violations", "passed"))

@@ -15,7 +15,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
@@ -110,29 +110,38 @@ def table_violations(df: DataFrame, rule: Rule) -> DataFrame | None:
         return g.agg(rid, F.count_if(F.col("count") > 1).cast("long").alias("violations"))
     if name == "group_sum_range":
         parts = _split_args(rule.argument)
-        if len(parts) != 3:
+        try:
+            group, lo, hi = parts[0], *map(float, parts[1:])
+        except (IndexError, ValueError):  # a part is missing, one too many or not a number
             return None
-        group, lo, hi = parts[0], float(parts[1]), float(parts[2])
         totals = df.groupBy(group).agg(round_half_away(F.sum(F.col(key).cast("double")), 1).alias("_t"))
         bad = F.col("_t").isNotNull() & ((F.col("_t") < lo) | (F.col("_t") > hi))
         return totals.agg(rid, F.count_if(bad).cast("long").alias("violations"))
     return None
 
 
-def violation_counts(df: DataFrame, rules: list[Rule]) -> DataFrame:
+def row_counts(df: DataFrame, rules: list[Rule]) -> list[Column]:
+    """For each row-level rule that can be evaluated, the number of rows that break it, named by the rule's id."""
+    broken = {r.rule_id: row_violation(df, r) for r in rules if r.row_level}
+    return [F.count_if(v).cast("long").alias(str(i)) for i, v in broken.items() if v is not None]
+
+
+def violation_counts(df: DataFrame, rules: list[Rule], measured: dict[str, int] | None = None) -> DataFrame:
     """``(rule_id, violations)`` for every evaluable rule over ``df``.
 
-    All row-level rules share one aggregation; its single output row is turned
-    into one row per rule with ``stack``.
+    All row-level rules share one aggregation; its single output row is turned into one row per rule with
+    ``stack``. If their ``row_counts`` were ``measured`` while ``df`` was written, it isn't read for them.
     """
     spark = df.sparkSession
     frames = []
-    row_rules = [(r, row_violation(df, r)) for r in rules if r.row_level]
-    row_rules = [(r, v) for r, v in row_rules if v is not None]
-    if row_rules:
-        counts = df.agg(*[F.count_if(v).cast("long").alias(f"v{r.rule_id}") for r, v in row_rules])
-        pairs = ", ".join(f"{r.rule_id}L, v{r.rule_id}" for r, _ in row_rules)
-        frames.append(counts.selectExpr(f"stack({len(row_rules)}, {pairs}) AS (rule_id, violations)"))
+    counts = row_counts(df, rules)
+    names = [str(r.rule_id) for r in rules if r.row_level]
+    if measured:
+        frames.append(spark.createDataFrame([(int(i), n) for i, n in measured.items() if i in names], "rule_id bigint, violations bigint"))
+    elif counts:
+        found = df.agg(*counts)
+        pairs = ", ".join(f"{name}L, `{name}`" for name in found.columns)
+        frames.append(found.selectExpr(f"stack({len(counts)}, {pairs}) AS (rule_id, violations)"))
     for r in rules:
         if not r.row_level:
             t = table_violations(df, r)
@@ -143,14 +152,14 @@ def violation_counts(df: DataFrame, rules: list[Rule]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def quality_report(df: DataFrame, check_rules: DataFrame, table_name: str) -> DataFrame:
+def quality_report(df: DataFrame, check_rules: DataFrame, table_name: str, measured: dict[str, int] | None = None) -> DataFrame:
     """Evaluate the rules of one layer over its table.
 
     Columns: rule_id, table_name, check_name, column_name, violations, passed,
     blocking; a rule that cannot be evaluated has NULL violations and passed.
     """
     rules = read_rules(check_rules, table_name)
-    counts = violation_counts(df, rules)
+    counts = violation_counts(df, rules, measured)
     declared = check_rules.where(F.col("table_name") == table_name).select(
         "rule_id", "table_name", "check_name", "column_name", "blocking")
     return declared.join(counts, "rule_id", "left").select(
@@ -198,7 +207,3 @@ def invalid_check_rules(check_rules: DataFrame) -> DataFrame:
                            F.array_sort(F.filter(problems, lambda x: x.isNotNull())).alias("problems"))
         .where(F.size("problems") > 0)
     )
-
-
-def empty_report(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], "rule_id bigint, violations bigint")

@@ -1,22 +1,21 @@
 """Full and partial refreshes: raw, staging and the three marts, each checked before the next.
 
-A refresh writes every layer table whole into its own folder under a state
-folder (staging clustered by code and year, each mart in its report order), with the rows breaking a row-level rule of raw or staging beside it,
-then evaluates that layer's declared rules on the written table. A
-layer runs only when no blocking rule of an earlier layer failed (raw, then
-staging, then the marts, which depend on staging alone); a blocked layer's
-rules are reported as not evaluated and its table is not written.
-
-Restarts: each finished step leaves Spark's ``_SUCCESS`` marker (tables) or a
-written report part. A restarted refresh with the same state folder skips the
-finished steps and replaces an unfinished table whole, so after any number of
-stops the tables and the report equal those of one uninterrupted run. The state
-folder is derived from a fingerprint of the input files, so new input starts a
-new refresh.
+A refresh publishes every layer table (staging clustered by code and year, each mart in its report order) with
+the rows breaking a row-level rule of raw or staging beside it, then evaluates that layer's declared rules;
+rules on single rows are counted while the table is written. A layer runs only when no blocking
+rule of an earlier layer failed (raw, then staging, then the marts, which depend on staging alone); a
+blocked layer's rules are reported as not evaluated and its table stays as it was.
+
+Restarts: the versions that a refresh publishes end in its ``tag``, which callers derive from the input files.
+A refresh skips the steps whose table already is its own, so after any number of stops the tables and
+the report equal those of one uninterrupted run, and new input replaces them all.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,108 +25,102 @@ from panelspark.schemas import RAW_COLUMNS
 from panelspark.sources import landed, landing, tables
 
 REPORT_COLUMNS = ("rule_id", "table_name", "check_name", "column_name", "evaluated", "violations", "passed")
+STAGING_ROW_CHECKS = ("not_null", "positive", "min", "max", "forbidden_value", "pattern")
 
 
 class Stopped(RuntimeError):
     """Raised when a refresh is told to stop after a step (used to rehearse restarts)."""
 
 
-def _table(spark: SparkSession, path: str, build, writer=None) -> DataFrame:
-    """The table at ``path``, written from ``build()`` unless a finished copy is there."""
-    if not tables.is_complete(spark, path):
+@dataclass
+class Refresh:
+    """One refresh of the tables in ``place``."""
+
+    spark: SparkSession
+    place: str
+    tag: str
+    rules: DataFrame
+    stop_after: str | None = None
+
+    def table(self, name: str, build: Callable[[], DataFrame], order: tuple[str, ...] | list[str] = ()) -> DataFrame:
+        """The table ``name``, published from ``build()`` unless this refresh did so before."""
+        return self._published(name, build, order)[0]
+
+    def _published(self, name: str, build: Callable[[], DataFrame], order=(), checked: bool = False) -> tuple[DataFrame, dict[str, int]]:
+        path = f"{self.place}/{name}"
+        version = tables.current_version(self.spark, path)
+        if version and version.endswith(f"-{self.tag}"):
+            return self.spark.read.parquet(version), {}
         df = build()
-        if writer is None:
-            df.write.mode("overwrite").parquet(path)
-        else:
-            writer(df, path)
-    return spark.read.parquet(path)
-
-
-def _report(spark: SparkSession, state: str, layer: str, table: DataFrame | None, rules: DataFrame) -> DataFrame:
-    """The layer's check report, evaluated once and kept in the state folder."""
-    path = f"{state}/report/{layer}"
-    if not tables.is_complete(spark, path):
-        if table is None:
-            rep = rules.where(F.col("table_name") == layer).select(
-                "rule_id", "table_name", "check_name", "column_name", F.lit(False).alias("evaluated"),
-                F.lit(None).cast("bigint").alias("violations"), F.lit(None).cast("boolean").alias("passed"),
-                "blocking")
-        else:
-            rep = quality.quality_report(table, rules, layer).select(
-                "rule_id", "table_name", "check_name", "column_name", F.lit(True).alias("evaluated"),
-                "violations", "passed", "blocking")
-        rep.coalesce(1).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+        counts = quality.row_counts(df, quality.read_rules(self.rules, name)) if checked else ()
+        return tables.publish(df, path, order, self.tag, counts)
+
+    def layer(self, name: str, build: Callable[[], DataFrame], order=()) -> tuple[DataFrame, DataFrame]:
+        """Publish a layer and its check report."""
+        table, measured = self._published(name, build, order, checked=True)
+        report = self.table(f"report-{name}", lambda: quality.quality_report(table, self.rules, name, measured).select(
+            "rule_id", "table_name", "check_name", "column_name", F.lit(True).alias("evaluated"), "violations", "passed", "blocking").coalesce(1))
+        return table, report
+
+    def not_run(self, name: str) -> DataFrame:
+        """The report of a blocked layer."""
+        return self.rules.where(F.col("table_name") == name).select(
+            "rule_id", "table_name", "check_name", "column_name", F.lit(False).alias("evaluated"),
+            F.lit(None).cast("bigint").alias("violations"), F.lit(None).cast("boolean").alias("passed"), "blocking")
+
+    def reached(self, step: str) -> None:
+        if self.stop_after == step:
+            raise Stopped(step)
 
 
 def _blocked(report: DataFrame) -> bool:
-    """True when a blocking rule of an evaluated layer did not pass (a handful of rows are read)."""
-    return report.where(F.col("evaluated") & F.col("blocking") & ~F.coalesce(F.col("passed"), F.lit(False))) \
-        .limit(1).count() > 0
-
-
-def run_layers(spark: SparkSession, state: str, rules: DataFrame, raw: DataFrame | None, staged_from: DataFrame,
-               check_raw: bool, stop_after: str | None = None) -> DataFrame:
-    """Write and check staging and the marts (and raw, when given); returns the report."""
-    reports = []
-    blocked = False
-    if check_raw:
-        raw_t = _table(spark, f"{state}/raw", lambda: raw)
-        _table(spark, f"{state}/raw_invalid", lambda: layers.invalid_rows(raw_t, rules, "raw"))
-        rep = _report(spark, state, "raw", raw_t, rules)
-        reports.append(rep)
-        blocked = _blocked(rep)
-        staged_from = raw_t
-        if stop_after == "raw":
-            raise Stopped("raw")
-    if blocked:
-        for layer in ("staging",) + layers.MARTS:
-            reports.append(_report(spark, state, layer, None, rules))
-    else:
-        staging = _table(spark, f"{state}/staging", lambda: marts.stage(staged_from),
-                         lambda df, p: tables.write_clustered(df, p, ["country_code", "year"]))
-        _table(spark, f"{state}/staging_invalid", lambda: layers.invalid_rows(
-            staging, rules, "staging", ("not_null", "positive", "min", "max", "forbidden_value", "pattern")))
-        rep = _report(spark, state, "staging", staging, rules)
-        reports.append(rep)
-        if stop_after == "staging":
-            raise Stopped("staging")
-        if _blocked(rep):
-            for layer in layers.MARTS:
-                reports.append(_report(spark, state, layer, None, rules))
-        else:
-            built = layers.build_marts(staging)
-            for layer in layers.MARTS:
-                t = _table(spark, f"{state}/{layer}", lambda layer=layer: built[layer],
-                           lambda df, p, layer=layer: tables.write_clustered(df, p, layers.MART_ORDER[layer]))
-                reports.append(_report(spark, state, layer, t, rules))
-                if stop_after == layer:
-                    raise Stopped(layer)
+    """True when a blocking rule did not pass (a handful of rows are read)."""
+    return report.where(F.col("blocking") & ~F.coalesce(F.col("passed"), F.lit(False))).limit(1).count() > 0
+
+
+def _together(reports: list[DataFrame]) -> DataFrame:
     out = reports[0]
     for r in reports[1:]:
         out = out.unionByName(r)
     return out.select(*REPORT_COLUMNS)
 
 
+def _from_staging(run: Refresh, raw: DataFrame) -> list[DataFrame]:
+    """Publish and check staging and the marts; returns their reports."""
+    staging, report = run.layer("staging", lambda: marts.stage(raw), ["country_code", "year"])
+    run.table("staging_invalid", lambda: layers.invalid_rows(staging, run.rules, "staging", STAGING_ROW_CHECKS))
+    run.reached("staging")
+    if _blocked(report):
+        return [report, *map(run.not_run, layers.MARTS)]
+    reports = [report]
+    built = layers.build_marts(staging)
+    for layer in layers.MARTS:
+        reports.append(run.layer(layer, lambda layer=layer: built[layer], layers.MART_ORDER[layer])[1])
+        run.reached(layer)
+    return reports
+
+
 def refresh_all(spark: SparkSession, panel_raw: DataFrame, lines: DataFrame, runs: DataFrame, rules: DataFrame,
-                state: str, stop_after: str | None = None, zone: str | None = None) -> DataFrame:
+                place: str, tag: str, stop_after: str | None = None, zone: str | None = None) -> DataFrame:
     """Full run: land new files once, load them with the existing raw rows, then stage, build marts and check.
 
     Raw is the existing raw rows plus the rows parsed from every landed file; the
-    load's malformed lines are written to ``quarantine`` in the state folder. Files land in
-    ``zone``, which later runs share, or else in the state folder.
+    load's malformed lines go to the table ``quarantine``. Files land in ``zone``, or else in ``place``.
     """
-    landing.land_new_files(runs, lines, zone or f"{state}/landing")
-    if stop_after == "landing":
-        raise Stopped("landing")
-    judged = _table(spark, f"{state}/judged", lambda: landed.judge_lines(lines))
-    _table(spark, f"{state}/quarantine", lambda: landed.quarantined(judged))
-    raw = panel_raw.select(*RAW_COLUMNS).unionByName(landed.raw_rows(judged).select(*RAW_COLUMNS))
-    return run_layers(spark, state, rules, raw, raw, check_raw=True, stop_after=stop_after)
-
-
-def refresh_from_staging(spark: SparkSession, panel_raw: DataFrame, rules: DataFrame, state: str,
+    run = Refresh(spark, place, tag, rules, stop_after)
+    landing.land_new_files(runs, lines, zone or f"{place}/landing")
+    run.reached("landing")
+    judged = run.table("judged", lambda: landed.judge_lines(lines))
+    run.table("quarantine", lambda: landed.quarantined(judged))
+    raw, report = run.layer("raw", lambda: panel_raw.select(*RAW_COLUMNS).unionByName(landed.raw_rows(judged).select(*RAW_COLUMNS)))
+    run.table("raw_invalid", lambda: layers.invalid_rows(raw, rules, "raw"))
+    run.reached("raw")
+    if _blocked(report):
+        return _together([report, *map(run.not_run, ("staging", *layers.MARTS))])
+    return _together([report, *_from_staging(run, raw)])
+
+
+def refresh_from_staging(spark: SparkSession, panel_raw: DataFrame, rules: DataFrame, place: str, tag: str,
                          stop_after: str | None = None) -> DataFrame:
     """Rebuild staging and the marts from the raw table as it stands (raw is neither reloaded nor checked)."""
-    rules = rules.where(F.col("table_name") != "raw")
-    return run_layers(spark, state, rules, None, panel_raw, check_raw=False, stop_after=stop_after)
+    return _together(_from_staging(Refresh(spark, place, tag, rules, stop_after), panel_raw))

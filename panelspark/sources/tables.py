@@ -1,21 +1,18 @@
-"""Reading input tables and writing layer tables.
+"""Reading input tables and publishing built ones.
 
-Every table is a Parquet dataset. Writes replace the whole table (``overwrite``);
-a finished write leaves Spark's ``_SUCCESS`` marker, which is how a restarted job
-tells a complete table from one cut off part-way.
+Input tables are Parquet datasets. A published table is a folder of versions: each write goes to a new
+version, and the newest finished one is the table. Spark writes the ``_SUCCESS`` marker last, so a stop at
+any moment leaves the table as it was, and a DataFrame of an earlier version stays readable.
 """
 
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-
-PANEL_TABLES = ("panel_raw", "landed_lines", "land_runs", "check_rules")
-
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -81,40 +78,43 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
-def write_replace(df: DataFrame, path: str) -> None:
-    """Replace the table at ``path`` with ``df`` (never appends)."""
-    df.write.mode("overwrite").parquet(path)
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    return list_dirs(spark, path) if path_exists(spark, path) else []
 
 
-def write_clustered(df: DataFrame, path: str, keys: list[str]) -> None:
-    """Replace the table, range-partitioned and sorted by ``keys``.
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest finished version of a published table, or None."""
+    return next((v for v in reversed(_versions(spark, path)) if is_complete(spark, v)), None)
 
-    Range partitioning samples the keys, so files hold disjoint, ordered key
-    ranges; readers filtering on the leading key skip whole row groups.
-    """
-    df.repartitionByRange(*keys).sortWithinPartitions(*keys).write.mode("overwrite").parquet(path)
+
+def published(spark: SparkSession, path: str) -> DataFrame:
+    """The published table at ``path`` as it stands; later versions don't change this DataFrame."""
+    version = current_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no published table at {path}")
+    return spark.read.parquet(version)
 
 
-def land_once(df: DataFrame, path: str) -> bool:
-    """Write ``df`` to ``path`` only when no finished copy is there yet.
+def publish(df: DataFrame, path: str, order: Sequence[str] = (), tag: str | None = None, measures: Sequence[Column] = ()
+            ) -> tuple[DataFrame, dict[str, int]]:
+    """Replace the table at ``path`` with ``df``; returns it as written and its ``measures``.
 
-    Returns True when it wrote. A copy cut off before its ``_SUCCESS`` marker is
-    replaced whole, so a restart never keeps a partial file.
+    With ``order``, files hold disjoint, sorted ranges of these columns, so readers that filter by the first
+    one skip whole files. ``tag`` ends the version's name. ``measures`` are named aggregates over all rows,
+    taken while they are written; they are missing if Spark finds that there is nothing to write.
     """
     spark = df.sparkSession
-    if is_complete(spark, path):
-        return False
-    df.write.mode("overwrite").parquet(path)
-    return True
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme, for local-only helpers."""
-    return path[5:] if path.startswith("file:") else path
-
-
-def exists_local(path: str) -> bool:
-    return os.path.exists(local_path(path))
+    last = max((int(v.rsplit("/", 1)[1].split("-")[0]) for v in _versions(spark, path)), default=0)
+    version = f"{path}/{last + 1:08d}-{tag or unique_suffix()}"
+    if order:
+        df = df.repartitionByRange(*order)
+    seen = Observation()
+    if measures:  # behind the shuffle, where each row passes once even if a stage is computed again
+        df = df.observe(seen, *measures)
+    if order:
+        df = df.sortWithinPartitions(*order)
+    df.write.parquet(version)
+    return spark.read.parquet(version), seen.get if measures else {}
 
 
 def remove_own(spark: SparkSession, path: str) -> None:

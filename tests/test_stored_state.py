@@ -53,11 +53,11 @@ def test_streams_read_tables_stored_as_folders(spark, growing):
 def test_tables_are_replaced_where_they_lie(spark, growing):
     folder, more = growing
     before = jobs.stage_panel(spark, folder)
-    place, rows = before.inputFiles()[0].rsplit("/", 1)[0], before.count()
+    place, rows = before.inputFiles()[0].rsplit("/", 2)[0], before.count()
     more()
     after = jobs.stage_panel(spark, folder)
-    assert after.inputFiles()[0].rsplit("/", 1)[0] == place
-    assert after.count() > rows
+    assert after.inputFiles()[0].rsplit("/", 2)[0] == place
+    assert after.count() > rows == before.count()
 
 
 def test_one_mart_is_rebuilt_alone(spark, growing):
