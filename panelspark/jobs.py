@@ -14,7 +14,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.operators import quality, revisions
+from panelspark.functions import is_finite
+from panelspark.operators import dependencies, quality, revisions, series
 from panelspark.plans import clean, diagnostics, incremental, ingest, layers, marts, refresh
 from panelspark.sources import landed, landing, source_files, tables
 from panelspark.sources.tables import read_table
@@ -300,6 +301,19 @@ def region_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return diagnostics.region_spelling_variants(read_table(spark, tables_dir, "panel_raw"))
 
 
+def find_column_dependencies(spark: SparkSession, tables_dir: str, max_broken: float = 0.02) -> DataFrame:
+    """Which staging columns determine which others, with the rows that break each rule."""
+    return dependencies.column_dependencies(_staged(spark, tables_dir), max_broken)
+
+
+def fill_long_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Totals of all readings per second as one series, with gaps carried forward and filled on straight lines."""
+    second = F.expr("timestampdiff(SECOND, timestamp_ntz'1970-01-01 00:00:00', cast(ts as timestamp_ntz))")
+    readings = read_table(spark, tables_dir, "events").where(F.col("ts").isNotNull() & is_finite(F.col("value").cast("double")))
+    totals = readings.groupBy(second.alias("x")).agg(F.sum(F.col("value").cast("double")).alias("y"))
+    return series.fill_gaps(totals).withColumnsRenamed({"x": "second", "y": "total"})
+
+
 # --- landing and loading --------------------------------------------------------
 
 
@@ -597,7 +611,7 @@ def staging_layer_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = _raw(spark, tables_dir)
     newest = raw.agg(F.max(F.struct("loaded_at", "run_id"))["run_id"]).first()[0]
     old, new = (marts.stage(revisions.merge_current(rows))
-                for rows in (raw.where(F.col("run_id") != F.lit(newest)), raw))
+                for rows in (raw.where(~F.col("run_id").eqNullSafe(newest)), raw))
     return diagnostics.staging_changes(old, new)
 
 

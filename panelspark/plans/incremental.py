@@ -134,10 +134,11 @@ def apply_new_runs(raw: DataFrame, state: str, with_share: bool = True,
     fresh, anew = raw, False
     if last is not None:
         _, _, runs_before, _ = _manifest(spark, state, last)
-        before = runs_before.withColumnRenamed("digest", "_before")
-        anew = _digests(raw).join(before, "run_id").where(F.col("digest") != F.col("_before")).limit(1).count() > 0
+        before = runs_before.select(F.col("run_id").alias("_run"), F.col("digest").alias("_before"))
+        same_run = F.col("run_id").eqNullSafe(F.col("_run"))  # rows without a run are a run of their own
+        anew = _digests(raw).join(before, same_run).where(F.col("digest") != F.col("_before")).limit(1).count() > 0
         if not anew:
-            fresh = raw.join(runs_before, "run_id", "left_anti")
+            fresh = raw.join(before, same_run, "left_anti")
     if fresh.limit(1).count() == 0:
         return last
     return apply_rows(fresh, state, 0 if last is None else last + 1, with_share=with_share,
