@@ -8,13 +8,15 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from panelspark.llm import decontamination, html_text, language, licenses, near_duplicates, packing, quality, suffix_tree, token_shards, url_lists
+from panelspark.llm import decontamination, html_text, language, licenses, near_duplicates, packing, quality, suffix_tree, token_shards, tokens, url_lists
 from panelspark.llm.jobs import tokenizer_file
+from panelspark.llm.text_arrays import text_chunks
 from panelspark.sources.tables import new_work_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -134,6 +136,23 @@ def test_packed_pieces_rebuild_every_document(docs, texts):
         assert at <= 64
 
 
+@needs_tokenizers
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_piecewise_ids_equal_the_library(monkeypatch, name):
+    monkeypatch.setattr(tokens, "SLOT_BITS", 6)  # pieces replace each other all the time
+    monkeypatch.setattr(tokens, "MAX_IDS", 2_000)
+    rng = random.Random(8)
+    signs = ["'", "'s", "'t", "''", "a", "B", "é", "É", "×", "“", "’", " ", "  ", "\n", "\t", "1", "23", "½", ".", ",", "-", "中", "\u0301", "\0", "S", "İ", "ÿ", "<|endoftext|>", "\r\n"]
+    texts = ["".join(rng.choice([*signs, "\xa0"] if rng.random() < 0.02 else signs) for _ in range(rng.randrange(25))) for _ in range(4000)]
+    own, library = tokens.PieceEncoder(tokenizer_file(name)), Tokenizer.from_file(tokenizer_file(name))
+    library.encode_special_tokens = True
+    found = []
+    for chunk in text_chunks(pa.array(texts), 5_000):
+        ids, sizes = own.encode(chunk)
+        found += np.split(ids, np.cumsum(sizes)[:-1])
+    assert [x.tolist() for x in found] == [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_differencing_balances():
     sizes = np.random.default_rng(1).integers(1, 1000, 400)
     sums = np.bincount(packing.differencing(sizes, 20), sizes)
@@ -256,6 +275,28 @@ def test_short_notices_lack_a_word_or_stand_alone(spark):
     assert sorted((r["doc_id"], r["license"], r["coverage"]) for r in found) == [(1, "MIT", 0.8), (2, "LicenseRef-All-Rights-Reserved", 1.0)]
 
 
+def test_licenses_are_told_apart(spark):
+    gnu = "it under the terms of the GNU {}General Public License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    bsd_2, bsd_3 = (dict(licenses.PASSAGES)[f"BSD-{n}-Clause"] for n in (2, 3))
+    notices = {
+        "Released under the BSD License.": [], "Licensed under CC BY 4.0.": ["CC-BY-4.0"], "Licensed under CC BY-NC 4.0.": ["CC-BY-NC-4.0"], "Licensed under CC BY NC 4.0.": [],
+        "This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0"], "This work is licensed under the GNU General Public License, version 3.": ["GPL-3.0"],
+        "This work is licensed under the GNU Lesser General Public License, version 3.": ["LGPL-3.0"], "Licensed under the GNU General Public License.": [],
+        "Licensed under the Mozilla Public License, Version 2.0.": ["MPL-2.0"], "Licensed under the Apache License, Version 2.0.": ["Apache-2.0"], "Licensed under the Apache License, Version 3.0.": [],
+        "This text is licensed under a Creative Commons Attribution-ShareAlike 3.0 International License.": ["CC-BY-SA-3.0"],
+        "Distributed under the MIT License. All rights reserved.": ["MIT", "LicenseRef-All-Rights-Reserved"],
+        f"You can change {gnu.format('', 2)}": ["GPL-2.0"], f"You can change {gnu.format('Lesser ', 3)}": ["LGPL-3.0"],
+        bsd_2: ["BSD-2-Clause"], bsd_3.replace("copyright holder", "Example Institute"): ["BSD-3-Clause"], bsd_3[:140]: [],
+        dict(licenses.PASSAGES)["MIT"].replace("Software", "Program"): ["MIT"],
+    }
+    rows = [(i, f"Some words come first.\n{text}\nThen others follow.") for i, text in enumerate(notices)]
+    found = {}
+    for r in licenses.license_notices(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("first_char").collect():
+        found.setdefault(r["doc_id"], []).append(r["license"])
+    assert {text: found.get(i, []) for i, text in enumerate(notices)} == notices
+    assert licenses.license_notices(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
 def test_main_texts(spark):
     article = "<nav>Menu</nav><article><h1>A &amp; B</h1><p>One\n two<br>three</p><aside>More</aside><div class='comments'>Nice!</div><script>x('</p>')</script></article><footer>End</footer>"
     loose = [(i, f"http://h.example/{i}", f"<div>Please read all our other pages</div><p>Text number{i} stands alone{i}</p><div class=sidebar>Side</div>") for i in range(2, 5)]
