@@ -1,6 +1,8 @@
 """The corpus operators against brute force, exact round trips and held-out texts, on rows made up here."""
 
+import functools
 import itertools
+import math
 import os
 import random
 import re
@@ -237,30 +239,59 @@ def test_leaks_with_words_added_or_removed(spark):
     assert sorted((r["doc_id"], r["verbatim"]) for r in found) == [(0, True), (1, True), (2, False)]
 
 
-def test_suffix_tree_scores(spark, docs, texts, no_docs):
+@pytest.mark.parametrize("frequent", [0.0, 0.004, 2.0])
+def test_suffix_tree_equals_brute_force(spark, no_docs, frequent):
+    rng = random.Random(3)
+    follows = {w: [f"w{rng.randrange(40)}" for _ in range(3)] for w in (f"w{i}" for i in range(40))}
+    texts = [None, "", "unseen Words", "W1 w1"]  # made up: each word has three usual followers
+    for _ in range(200):
+        words = ["w0"]
+        while len(words) < 60:
+            words.append(rng.choice(follows[words[-1]]) if rng.random() < 0.9 else f"w{rng.randrange(40)}")
+        texts.append(" ".join(words))
+    tokens = [["END", *WORD.findall((t or "").lower()), "END"] for t in texts]
+    is_learned = [zlib.crc32(str(i).encode()) % 5 != 1 for i in range(len(texts))]
+    count, followers = Counter(), {}
+    for i, words in enumerate(tokens):
+        for at in range(1, len(words)) if is_learned[i] else ():
+            count[words[at]] += 1
+            for n in range(1, min(at, suffix_tree.LONGEST) + 1):
+                followers.setdefault(tuple(words[at - n : at]), Counter())[words[at]] += 1
+    total, weight = sum(count.values()), suffix_tree.SMOOTHING
+
+    @functools.cache
+    def probability(context: tuple, word: str) -> float:
+        if not context:
+            return (count[word] + 0.5) / (total + 0.5 * (len(count) + 1))
+        after, shorter = followers.get(context, Counter()), context[1:]
+        smoothed = {w: (n + weight * probability(shorter, w)) / (after.total() + weight) for w, n in after.items()}
+        gain = sum(n * math.log(smoothed[w] / probability(shorter, w)) for w, n in after.items())
+        if gain < suffix_tree.MIN_GAIN:
+            return probability(shorter, word)
+        return smoothed.get(word, weight * probability(shorter, word) / (after.total() + weight))
+
+    def longest(before: list) -> tuple:
+        n = 1
+        while n < min(len(before), suffix_tree.LONGEST) and followers.get(tuple(before[-n:]), Counter()).total() >= max(frequent * total, 1):
+            n += 1
+        return tuple(before[-n:])
+
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
     learned = F.crc32(F.col("doc_id").cast("string")) % 5 != 1
-    tree = suffix_tree.learn(docs.where(learned))
-    tokens = [[*WORD.findall((t or "").lower()), None] for t in texts]
-    count = Counter(w for i, t in enumerate(tokens) if zlib.crc32(str(i).encode()) % 5 != 1 for w in t)
-    total = sum(count.values())
+    tree = suffix_tree.learn(docs.where(learned), frequent)
     assert (tree.n_tokens, tree.n_distinct) == (total, len(count))
-    for r in suffix_tree.score(docs, tree, learned).collect():
+    found = suffix_tree.score(docs, tree, learned).collect()
+    assert len(found) == len(texts)
+    for r in found:
         own = tokens[r["doc_id"]]
-        base = sum(np.log10((count[w] + 0.5) / (total + 0.5 * (len(count) + 1))) for w in own)
-        assert (r["n_tokens"], r["n_known"]) == (len(own), sum(count[w] > 0 for w in own))
-        assert r["base_score"] == pytest.approx(base) and r["score"] < 0
+        assert (r["learned"], r["n_tokens"], r["n_known"]) == (is_learned[r["doc_id"]], len(own) - 1, sum(count[w] > 0 for w in own[1:]))
+        assert r["base_score"] == pytest.approx(sum(math.log10(probability((), w)) for w in own[1:]))
+        assert r["score"] == pytest.approx(sum(math.log10(probability(longest(own[:at]), own[at])) for at in range(1, len(own))), rel=1e-3)
+    held_out = [r for r in found if not r["learned"]]
+    assert sum(r["score"] for r in held_out) > 0.7 * sum(r["base_score"] for r in held_out)
     assert suffix_tree.score(no_docs, suffix_tree.learn(no_docs), learned).count() == 0
 
 
-def test_tree_keeps_only_telling_contexts():
-    follow = np.full((suffix_tree.SYMBOLS,) * 3, 1)
-    assert suffix_tree.grow(follow)[1] == 0
-    follow[3, 5, 7] = 5000
-    log_p, kept = suffix_tree.grow(follow)
-    assert kept > 0 and log_p[3, 5, 7] > log_p[4, 6, 7]
-    assert np.allclose((10.0**log_p).sum(-1), 1, atol=1e-3)
-
-
 def test_patience_alignment_finds_edited_notices(spark):
     assert licenses.patience("a b c d e".split(), "x a c b d e".split()) in ([(0, 1), (1, 3), (3, 4), (4, 5)], [(0, 1), (2, 2), (3, 4), (4, 5)])
     rows = [(1, "Intro. Licensed under the\n  Apache License, version 2.0. More."), (2, "Released yesterday under the MIT License."), (3, "The license of the apache."), (4, None), (5, "")]
