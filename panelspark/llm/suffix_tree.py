@@ -27,9 +27,9 @@ TOLD_APART = 1e-6
 #: Contexts from this share on are frequent, at most ten thousand of each length, and are extended up to LONGEST words.
 FREQUENT, LONGEST = 1e-4, 3
 #: A context stays if it predicts all that followed it this much better, in natural log units.
-MIN_GAIN = 12.0
+MIN_GAIN = 20.0
 #: Weight of the shorter context's distribution, in occurrences.
-SMOOTHING = 5.0
+SMOOTHING = 20.0
 #: A task's texts are scored in batches of at most so many texts and about so many words.
 BATCH_TEXTS, BATCH_WORDS = 30_000, 3_000_000
 #: A bucket of contexts is made for about so many tokens.
