@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from panelspark.functions import is_finite
 from panelspark.operators import dependencies, quality, revisions, series
-from panelspark.plans import clean, diagnostics, incremental, ingest, layers, marts, refresh
+from panelspark.plans import clean, comparisons, diagnostics, incremental, ingest, layers, marts, refresh
 from panelspark.sources import landed, landing, source_files, tables
 from panelspark.sources.tables import read_table
 from panelspark.streaming import jobs as stream_jobs
@@ -444,6 +444,26 @@ def refresh_from_source_files(spark: SparkSession, tables_dir: str) -> DataFrame
     return clean.follow_files(judged, records, raw, landed_at)
 
 
+def _clean_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean staging for readers that don't publish it."""
+    return clean.clean_staging(_raw(spark, tables_dir).where(F.size(clean.faults()) == 0))
+
+
+def regional_gdp_change_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each region's GDP change, split into codes known both times and codes that start or stop reporting."""
+    return comparisons.regional_gdp_change_sources(_clean_panel(spark, tables_dir))
+
+
+def world_income_inequality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How unequal income is between countries in each year, and how much of that lies between regions."""
+    return comparisons.world_income_inequality(_clean_panel(spark, tables_dir))
+
+
+def country_income_setbacks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each country's GDP per capita fell below its earlier peak, how deep it fell and when it recovered."""
+    return comparisons.country_income_setbacks(_clean_panel(spark, tables_dir))
+
+
 # --- revisions -----------------------------------------------------------------
 
 
