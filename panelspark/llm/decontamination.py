@@ -30,7 +30,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5)
     One row for each document, item and place: doc_id, item_id, start (word of the document where the
     item begins or would begin, by most of its windows), share of the item's windows found there, and
     verbatim (no value changed). NULL or empty texts, and items without a window of eight words, match nothing. Documents
-    that share a doc_id count as one. Other columns are ignored.
+    that share a doc_id, or have none, count as one. Other columns are ignored.
     """
     items = stored(_with_template(benchmark.select("item_id", "text").distinct()), "benchmark")
     known = stored(_windows(items, "item_id"), "benchmark-windows")
@@ -42,10 +42,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5)
     places = _places(hits.withColumn("start", F.col("position") - F.col("item_position")), bounded(stored(sizes, "benchmark-sizes")))
     places = stored(places.withColumn("share", _share()).where(F.col("share") >= min_share).select("doc_id", "item_id", "start", "share", "runs"), "benchmark-places")
 
-    holders = docs.join(bounded(places.select("doc_id").distinct()), "doc_id")
-    there = _with_template(holders).select("doc_id", F.col("_words").alias("_there"), F.col("_template").alias("_there_template"))
+    found = bounded(places.select(F.col("doc_id").alias("_found")).distinct())
+    holders = docs.join(found, F.col("doc_id").eqNullSafe(F.col("_found")))
+    there = _with_template(holders.select("doc_id", "text")).select(F.col("doc_id").alias("_id"), F.col("_words").alias("_there"), F.col("_template").alias("_there_template"))
     there = there.withColumn("_there_names", _whole_names("_there", "_there_template"))
-    both = places.join(there, "doc_id").join(items, "item_id")
+    both = places.join(there, F.col("doc_id").eqNullSafe(F.col("_id"))).join(items, "item_id")
 
     def slots(run: Column) -> Column:
         """The placeholders in a run's windows: the item's value, the document's word and the whole name it belongs to."""
@@ -109,7 +110,7 @@ def _share() -> Column:
 def _with_template(rows: DataFrame) -> DataFrame:
     """Add ``_words`` (outer punctuation stripped), ``_template`` and ``_plain``, each a number for each word.
 
-    A word that begins with a digit is a number, a unit counts after a number, and a capitalised word
+    A word that begins with a digit, or a sign of money and a digit, is a number, a unit counts after a number, and a capitalised word
     within a sentence is a name: these placeholders are odd. Other words are even hashes, A-Z as a-z.
     In ``_plain`` names are hashes too, marked as names.
     """
@@ -119,7 +120,9 @@ def _with_template(rows: DataFrame) -> DataFrame:
 
     def kind(w: Column, i: Column) -> Column:
         first, before = F.substring(w, 1, 1), F.get("_raw", i - 1)
-        number = first.between("0", "9")
+        # signs of money before a number belong to it; most words are letters and cost two comparisons here
+        after_sign = F.substring(w, 2, 1).between("0", "9")
+        number = F.when(first <= "9", (first >= "0") | ((first == "$") & after_sign)).otherwise((first > "~") & first.isin("€", "£") & after_sign)
         unit = F.lower(w).isin(*UNITS) & F.substring(before, 1, 1).between("0", "9")
         name = (first != F.lower(first)) & (i > 0) & ~F.substring(before, -1, 1).isin(".", "!", "?", ":")
         literal = F.xxhash64(F.lower(w)).bitwiseAND(F.lit(~(PLACEHOLDERS | NAMES)))

@@ -38,9 +38,10 @@ def judged(captures: DataFrame, changes: DataFrame) -> DataFrame:
     below = F.when(F.size(steps) > 0, F.transform(F.sequence(F.lit(1), F.size(steps)), lambda i: F.concat_ws("/", host, F.array_join(F.slice(steps, 1, i), "/")))).otherwise(F.array().cast("array<string>"))
 
     intervals = bounded(stored(validity_intervals(changes), "validity-intervals"))
-    rows = captures.withColumn("_row", F.monotonically_increasing_id())
-    keyed = rows.select("_row", "fetched_at", F.explode(F.array_distinct(F.concat(domains, below))).alias("entry"))
+    moments = captures.select("url", "fetched_at").dropna().distinct()
+    keyed = moments.select("url", "fetched_at", F.explode(F.array_distinct(F.concat(domains, below))).alias("entry"))
     active = (F.col("fetched_at") >= F.col("active_from")) & (F.col("active_to").isNull() | (F.col("fetched_at") < F.col("active_to")))
-    hits = keyed.join(intervals, "entry").where(active).groupBy("_row").agg(F.max(F.struct(F.length("entry").alias("n"), "entry")).alias("best"))
-    found = rows.join(hits, "_row", "left").withColumn("matched_entry", F.col("best.entry")).withColumn("blocked", F.col("best").isNotNull())
-    return found.select(*captures.columns, "blocked", "matched_entry")
+    hits = keyed.join(intervals, "entry").where(active).groupBy("url", "fetched_at").agg(F.max(F.struct(F.length("entry").alias("n"), "entry")).alias("best"))
+    same = (F.col("own.url") == F.col("hit.url")) & (F.col("own.fetched_at") == F.col("hit.fetched_at"))
+    best = F.col("hit.best")
+    return captures.alias("own").join(hits.alias("hit"), same, "left").select("own.*", best.isNotNull().alias("blocked"), best["entry"].alias("matched_entry"))

@@ -239,6 +239,14 @@ def test_leaks_with_words_added_or_removed(spark):
     assert sorted((r["doc_id"], r["verbatim"]) for r in found) == [(0, True), (1, True), (2, False)]
 
 
+def test_leaks_with_changed_prices_and_without_ids(spark):
+    item = "A baker sells bread for $12 and cakes for $30 while the grocer asks $45 for cheese, $7 for milk and €9 for honey from the valley"
+    changed = item.replace("12", "14").replace("30", "28").replace("45", "51").replace("$7", "$6").replace("€9", "€8")
+    rows = [(None, f"First of all. {item}."), (1, changed), (2, "A baker sells bread and cakes while the grocer sells milk and honey from the valley")]
+    found = decontamination.contaminated(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert {(r["doc_id"], r["start"], r["verbatim"]) for r in found.collect()} == {(None, 3, True), (1, 0, False)}
+
+
 @pytest.mark.parametrize("frequent", [0.0, 0.004, 2.0])
 def test_suffix_tree_equals_brute_force(spark, no_docs, frequent):
     rng = random.Random(3)
@@ -353,6 +361,11 @@ def test_urls_are_judged_at_fetch_time(spark):
     captures = spark.createDataFrame([(i, *c) for i, c in enumerate(captures)], "n int, url string, at long").withColumn("fetched_at", moment)
     found = [r["blocked"] for r in url_lists.judged(captures, changes).orderBy("n").collect()]
     assert found == [False, True, False, True, True, False, False, False, False]
+    twice = captures.union(captures).withColumn("best", F.lit(1)).withColumn("entry", F.lit(2))
+    again = url_lists.judged(twice, changes)
+    assert again.columns == [*twice.columns, "blocked", "matched_entry"]
+    assert [r["blocked"] for r in again.orderBy("n").collect()] == [x for x in found for _ in range(2)]
+    assert url_lists.judged(captures.limit(0), changes).count() == 0
 
 
 @needs_tokenizers
