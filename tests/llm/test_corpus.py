@@ -380,3 +380,19 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, tmp_path):
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert sorted(r["doc_id"] for r in packed if r["start"] == 0) == list(range(12))
+
+
+def test_pipeline_treats_missing_ids_and_own_columns(spark, tmp_path, no_docs):
+    rng = random.Random(4)
+    words = "the of and house water river thing where stone light about under winter summer green"
+    item, text, other = sentence(rng, words, 30), sentence(rng, words, 90), sentence(rng, words, 90)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(None, text, 1, 2), (None, text, 1, 2), (1, text, 1, 2), (None, other, 3, 4), (None, f"{other[:200]} {item}", 5, 6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang_pred int, own int").withColumn("lang", F.lit("en"))
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
+    assert left.columns == docs.columns and sorted(r["own"] for r in left.collect()) == [2, 4, 6]
+    assert sorted(r["own"] for r in corpus_pipeline.remove_benchmark_leaks(spark, left, str(tmp_path)).collect()) == [2, 4]
+    known = corpus_pipeline.identify_language(spark, docs, str(tmp_path))
+    assert sorted(known.collect(), key=str) == sorted(docs.collect(), key=str)
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        assert stage(spark, no_docs, str(tmp_path)).collect() == []
