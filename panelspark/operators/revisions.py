@@ -30,11 +30,20 @@ def latest_version() -> Column:
     return F.max(F.struct(*[F.col(c) for c in ORDER + PAYLOAD]))
 
 
+def latest(rows: DataFrame, *place: str) -> DataFrame:
+    """The latest version of each key among ``rows`` (with ``versions``, which add up); ``place`` are columns that follow from the key."""
+    g = rows.groupBy(*KEY, *place).agg(latest_version().alias("_v"), F.sum("versions").cast("bigint").alias("versions"))
+    return g.select(*KEY, *[F.col(f"_v.{c}").alias(c) for c in PAYLOAD + ["pop", "gdppc", "run_id", "loaded_at"]], "versions", *place)
+
+
+def as_current(raw: DataFrame) -> DataFrame:
+    """Raw rows as rows of a current table, each standing for one version."""
+    return raw.select(*CURRENT_COLUMNS, F.lit(1).cast("bigint").alias("versions"))
+
+
 def merge_current(raw: DataFrame) -> DataFrame:
     """One row per key holding its latest loaded version, with how many input rows the key had."""
-    g = raw.groupBy(*KEY).agg(latest_version().alias("_v"), F.count(F.lit(1)).alias("versions"))
-    return g.select(*KEY, *[F.col(f"_v.{c}").alias(c) for c in PAYLOAD + ["pop", "gdppc", "run_id", "loaded_at"]],
-                    "versions").select(*CURRENT_COLUMNS, "versions")
+    return latest(as_current(raw))
 
 
 def panel_as_of(raw: DataFrame, cutoff) -> DataFrame:
@@ -51,11 +60,7 @@ def upsert_current(current: DataFrame, incoming: DataFrame) -> DataFrame:
     ``current`` would count its rows again, so callers apply each batch once
     (the streaming and incremental jobs record which batches or runs they applied).
     """
-    inc = merge_current(incoming)
-    both = current.select(*CURRENT_COLUMNS, "versions").unionByName(inc)
-    g = both.groupBy(*KEY).agg(latest_version().alias("_v"), F.sum("versions").alias("versions"))
-    return g.select(*KEY, *[F.col(f"_v.{c}").alias(c) for c in PAYLOAD + ["pop", "gdppc", "run_id", "loaded_at"]],
-                    F.col("versions").cast("bigint").alias("versions")).select(*CURRENT_COLUMNS, "versions")
+    return latest(current.select(*CURRENT_COLUMNS, "versions").unionByName(as_current(incoming)))
 
 
 def distinct_rows(raw: DataFrame) -> DataFrame:

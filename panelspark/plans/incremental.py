@@ -42,8 +42,10 @@ from panelspark.sources import tables
 SHARE_COLUMNS = ["region", "year", "gdp", "world_gdp", "gdp_share"]
 
 # A first step aims at about this many current rows per (year, bucket) cell.
-ROWS_PER_BUCKET = 2_000_000
+ROWS_PER_BUCKET = 250_000
 MAX_BUCKETS = 1024
+# Up to this many keys of incoming rows are sent to every task that reads stored cells.
+BROADCAST_KEYS = 2_000_000
 
 
 def _steps(spark: SparkSession, state: str) -> list[int]:
@@ -92,6 +94,25 @@ def _bucket_count(rows: DataFrame, rows_per_bucket: int) -> int:
     return buckets
 
 
+def _merged(cells_before: DataFrame | None, rows: DataFrame, buckets: int) -> DataFrame:
+    """The rows of all touched cells after ``rows`` have come in, with their ``bucket``.
+
+    Rows move once, straight to the task that merges and writes their cell. Stored rows whose keys don't
+    come in again stay in the task that reads them; keys are told apart by a hash, as an upsert changes no others.
+    """
+    incoming = revisions.as_current(rows)
+    if cells_before is None:
+        return revisions.latest(incoming.withColumn("bucket", _bucket(buckets)).repartition("year", "bucket"), "bucket")
+    key = F.xxhash64(*revisions.KEY)
+    keys = rows.select(key.alias("_key")).distinct()
+    if keys.count() <= BROADCAST_KEYS:
+        keys = F.broadcast(keys)
+    before = cells_before.withColumn("_key", key)
+    again = before.join(keys, "_key", "left_semi").drop("_key").unionByName(incoming)
+    changed = revisions.latest(again.withColumn("bucket", _bucket(buckets)).repartition("year", "bucket"), "bucket")
+    return before.join(keys, "_key", "left_anti").drop("_key").withColumn("bucket", _bucket(buckets)).unionByName(changed)
+
+
 def _same_cell(left: DataFrame, right: DataFrame):
     cond = left["year"].eqNullSafe(right["year"])
     if "bucket" in right.columns and "bucket" in left.columns:
@@ -162,26 +183,21 @@ def apply_rows(rows: DataFrame, state: str, step: int, with_share: bool = False,
     committed = [s for s in _steps(spark, state) if s < step and not anew]
     last = max(committed) if committed else None
     years_before = cells_before = runs_before = None
-    # The incoming rows feed the bucket count, the touched cells, the merge and the run list.
-    rows = rows.select(*revisions.RAW_ALL).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = rows.select(*revisions.RAW_ALL)
+    if last is None:
+        buckets = _bucket_count(rows, rows_per_bucket)
+    else:
+        years_before, cells_before, runs_before, buckets = _manifest(spark, state, last)
+    touched = rows.select("year", _bucket(buckets).alias("bucket")).distinct().persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if last is None:
-            buckets = _bucket_count(rows, rows_per_bucket)
-        else:
-            years_before, cells_before, runs_before, buckets = _manifest(spark, state, last)
-        incoming = rows.withColumn("bucket", _bucket(buckets))
-        touched = incoming.select("year", "bucket").distinct()
         touched_years = touched.select("year").distinct()
-        if last is None:
-            updated = revisions.merge_current(rows)
-        else:
+        before = None
+        if last is not None:
             before = _stored(spark, state, "current", cells_before.join(touched, _same_cell(cells_before, touched),
                                                                          "left_semi"))
-            updated = revisions.upsert_current(before.select(*revisions.CURRENT_COLUMNS, "versions"), rows)
-        # Range partitioning on (year, bucket, code) gives each task a run of consecutive
-        # cells, so a step writes about one file per task plus one per cell rather than
-        # tasks x cells, and a large cell is still split across tasks by code.
-        updated.withColumn("bucket", _bucket(buckets)).repartitionByRange("year", "bucket", "countrycode") \
+            before = before.select(*revisions.CURRENT_COLUMNS, "versions")
+        # A task holds whole cells, so a step writes about one file per cell; sorted codes are stored in less space.
+        _merged(before, rows, buckets).sortWithinPartitions("year", "bucket", "countrycode") \
             .write.mode("overwrite").partitionBy("year", "bucket").parquet(f"{state}/current/step={step}")
 
         cells_now = touched.select("year", "bucket", F.lit(step).alias("_step"))
@@ -219,5 +235,5 @@ def apply_rows(rows: DataFrame, state: str, step: int, with_share: bool = False,
                          allowMissingColumns=True)
         manifest.coalesce(1).write.mode("overwrite").parquet(f"{state}/manifest/step={step}")
     finally:
-        rows.unpersist()
+        touched.unpersist()
     return step

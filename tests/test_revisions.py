@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from conftest import as_bag, data_dir
 from panelspark.operators import revisions
+from panelspark.plans import incremental
 
 RAW_DDL = ("countrycode string, country string, region string, year bigint, pop double, gdppc double, "
            "run_id bigint, loaded_at timestamp")
@@ -110,3 +111,9 @@ def test_revisions_by_run_brute_force(spark):
     # run 2: key 2000 revised after run 1; key 2001 revised after run 3 (loaded earlier)
     # run 3: key 2001 delivered earlier than run 2, so late and new; the NULL key is new
     assert got == {1: (2, 1, 1, 0, 2), 2: (2, 2, 0, 2, 0), 3: (2, 2, 2, 0, 1)}
+
+
+def test_merged_rows_move_once(spark, tmp_path):
+    raw = spark.createDataFrame([("AAA", "a", "r", 2000 + i, 1.0, 1.0, i % 2, datetime(2024, 1, 1 + i % 2)) for i in range(9)], RAW_DDL)
+    plan = incremental._merged(None, raw, 4)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Exchange rangepartitioning" not in plan
