@@ -117,3 +117,14 @@ def test_merged_rows_move_once(spark, tmp_path):
     raw = spark.createDataFrame([("AAA", "a", "r", 2000 + i, 1.0, 1.0, i % 2, datetime(2024, 1, 1 + i % 2)) for i in range(9)], RAW_DDL)
     plan = incremental._merged(None, raw, 4)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1 and "Exchange rangepartitioning" not in plan
+
+
+def test_stored_rows_stay_in_place_when_others_come_in(spark, tmp_path):
+    def rows(*found):
+        return spark.createDataFrame([(code, "a", "r", 2000, pop, 1.0, run, datetime(2024, 1, run)) for code, pop, run in found], RAW_DDL)
+
+    before = revisions.merge_current(rows(("AAA", 1.0, 2), ("BBB", 2.0, 2), (None, 3.0, 2)))
+    merged = incremental._merged(before, rows(("AAA", 9.0, 1), ("BBB", 9.0, 3), (None, 9.0, 3), ("CCC", 4.0, 1)), 1)
+    assert {r["countrycode"]: (r["pop"], r["versions"]) for r in merged.collect()} == {"AAA": (1.0, 2), "BBB": (9.0, 2), None: (9.0, 2), "CCC": (4.0, 1)}
+    plan = merged._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" in plan and "strategy=broadcast" in plan
