@@ -40,6 +40,14 @@ def test_second_half_of_a_run_is_merged(spark, growing):
     assert as_bag(jobs.stream_merge_panel_revisions(spark, folder).collect()) == want
 
 
+def test_files_that_are_new_are_merged_in_one_step(spark, growing):
+    folder, more = growing
+    more()
+    jobs.stream_merge_panel_revisions(spark, folder)
+    [state] = jobs.tables.list_dirs(spark, f"{jobs.table_folder(spark, folder)}-stream-merge")
+    assert len(jobs.tables.list_dirs(spark, f"{state}/current/manifest")) == 1
+
+
 def test_streams_read_tables_stored_as_folders(spark, growing):
     folder, more = growing
     more()
