@@ -50,7 +50,8 @@ def near_words(words: DataFrame) -> DataFrame:
     chunks = words.select(word.alias("a"), F.explode(F.array(*_keys(word, length, 0, 0), *_keys(word, length, 1, 0))).alias("key"))
     grams = words.select(word.alias("b"), F.explode(F.array(*_keys(word, length, 0, 0), *_keys(word, length - 1, 1, 1))).alias("key"))
     once = (F.char_length("a") < F.char_length("b")) | (F.col("a") < F.col("b"))  # words of equal length meet twice
-    pairs = chunks.join(grams, "key").where(once & (F.levenshtein("a", "b", 1) == 1)).select("a", "b").distinct()
+    # eight keys a word are far more than the size of the words suggests, so neither side is sent to every task
+    pairs = chunks.hint("merge").join(grams, "key").where(once & (F.levenshtein("a", "b", 1) == 1)).select("a", "b").distinct()
     both = F.array(F.struct(F.col("a").alias("word"), F.col("b").alias("near")), F.struct(F.col("b").alias("word"), F.col("a").alias("near")))
     return pairs.select(F.explode(both).alias("pair")).select("pair.*")
 

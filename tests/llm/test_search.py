@@ -48,6 +48,12 @@ def test_spelling_variants_equal_brute_force(spark):
     assert spelling.spelling_variants(spark.createDataFrame([], "words array<string>")).count() == 0
 
 
+def test_keys_of_words_are_not_broadcast(spark, tmp_path):
+    spark.createDataFrame([(f"word{i}",) for i in range(100)], "word string").write.parquet(f"{tmp_path}/words")
+    plan = spelling.near_words(spark.read.parquet(f"{tmp_path}/words"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 @pytest.mark.parametrize("clustered", [False, True])
 def test_nearest_vectors_equal_brute_force(spark, monkeypatch, clustered):
     rng = np.random.default_rng(4)
