@@ -56,22 +56,43 @@ def faults() -> Column:
     return F.array_compact(F.array(*(F.when(~F.coalesce(ok, F.lit(False)), name) for name, ok in valid.items())))
 
 
-def clean_staging(raw: DataFrame) -> DataFrame:
-    """One row for every code and every year that occurs, from valid raw rows; measures are NULL where a key has no row."""
+def _countries(raw: DataFrame) -> DataFrame:
+    """One row for every code of the valid raw rows: its names and ``known``, the latest measures of each year it has."""
     names = diagnostics.canonical_entity_names(marts.stage(raw)).select(
         "country_code", recode_value("country", RECODED_COUNTRY_FROM, RECODED_COUNTRY_TO).alias("country"), "region")
-    years = sorted(r["year"] for r in raw.select("year").distinct().collect())  # at most as many as the calendar has
-    grid = names.withColumn("year", F.explode(F.lit(years).cast("array<bigint>")))
-    current = revisions.merge_current(raw).select(
-        F.col("countrycode").alias("country_code"), "year", F.col("gdppc").cast("long").alias("gdp_per_capita"), F.col("pop").cast("long").alias("population"))
-    return grid.join(current, ["country_code", "year"], "left").select("country_code", "country", "region", "year", "gdp_per_capita", "population")
+    # only what orders versions and the measures move, once, to the task that also gathers the code's years
+    rows = raw.select(*revisions.KEY, *revisions.ORDER).repartition("countrycode")
+    current = rows.groupBy(*revisions.KEY).agg(F.max(F.struct(*revisions.ORDER)).alias("_v"))
+    measures = F.struct("year", F.col("_v.gdppc").cast("long").alias("gdp_per_capita"), F.col("_v.pop").cast("long").alias("population"))
+    known = current.groupBy(F.col("countrycode").alias("country_code")).agg(F.collect_list(measures).alias("known"))
+    return names.join(known, "country_code")
+
+
+def _in_every_year(countries: DataFrame, years: list[int]) -> DataFrame:
+    """A row for every code and year; measures are NULL in years the code doesn't have."""
+    missing = F.array_except(F.lit(years).cast("array<bigint>"), F.col("known.year"))
+    none = F.lit(None).cast("long")
+    blank = F.transform(missing, lambda year: F.struct(year.alias("year"), none.alias("gdp_per_capita"), none.alias("population")))
+    return countries.select("country_code", "country", "region", F.inline(F.concat("known", blank)))
+
+
+def _years(raw: DataFrame) -> list[int]:
+    return sorted(r["year"] for r in raw.select("year").distinct().collect())  # at most as many as the calendar has
+
+
+def clean_staging(raw: DataFrame) -> DataFrame:
+    """One row for every code and every year that occurs, from valid raw rows; measures are NULL where a key has no row."""
+    return _in_every_year(_countries(raw), _years(raw))
 
 
 def stage_clean(raw: DataFrame, place: str) -> DataFrame:
     """Replace the tables ``clean_staging`` (returned) and ``clean_quarantine`` in ``place``."""
     judged = raw.withColumn("faults", faults())
     tables.publish(judged.where(F.size("faults") > 0), f"{place}/clean_quarantine")
-    return tables.publish(clean_staging(judged.where(F.size("faults") == 0).drop("faults")), f"{place}/clean_staging", STAGING_ORDER)[0]
+    valid = judged.where(F.size("faults") == 0).drop("faults")
+    # countries are put in order before their years are written out, which moves far fewer rows
+    staging = _in_every_year(_countries(valid).repartitionByRange("country_code"), _years(valid))
+    return tables.publish(staging, f"{place}/clean_staging", STAGING_ORDER, in_ranges=True)[0]
 
 
 def publish_marts(staging: DataFrame, place: str) -> None:

@@ -6,9 +6,10 @@ from collections import defaultdict
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from panelspark import jobs
-from panelspark.plans import comparisons
+from panelspark.plans import clean, comparisons
 
 STAGING = "country_code string, country string, region string, year long, gdp_per_capita long, population long"
 
@@ -87,3 +88,13 @@ def test_setbacks_end_at_the_old_peak(panel, staging):
 def test_jobs_read_clean_staging(spark, tables_dir, job):
     rows = job(spark, tables_dir)
     assert rows.count() > 0
+
+
+def test_years_are_written_out_where_their_country_lies(spark):
+    raw = spark.createDataFrame([("AAA", "a", "r", 2000, 1.0, 1.0, 1), ("BBB", "b", "r", 2001, 2.0, 2.0, 1)],
+                                "countrycode string, country string, region string, year long, pop double, gdppc double, run_id long")
+    staging = clean.clean_staging(raw.withColumn("loaded_at", F.timestamp_seconds("run_id")))
+    assert sorted((r["country_code"], r["year"], r["population"]) for r in staging.collect()) == [
+        ("AAA", 2000, 1), ("AAA", 2001, None), ("BBB", 2000, None), ("BBB", 2001, 2)]
+    plan = staging._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line and "year#" in line.split("hashpartitioning(")[1].split(")")[0]]
