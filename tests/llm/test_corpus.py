@@ -111,6 +111,30 @@ def test_similar_sets_share_a_run():
                 assert set(one) & set(other)
 
 
+def test_similar_large_sets_share_as_many_runs_as_stated():
+    rng = np.random.default_rng(5)
+    for n in (700, 4000):
+        a = np.unique(rng.integers(0, 2**64, n, dtype=np.uint64))
+        b = a[rng.random(n) < 0.9]
+        for share in (0, 0.3, 1):
+            one, other = (near_duplicates.runs_by_class(s, 80, s % np.uint64(1000) < share * 1000) for s in (a, b))
+            other = {least: set(keys.tolist()) for keys, least in other}
+            assert any(len(set(keys.tolist()) & other.get(least, set())) >= least > 8 for keys, least in one)
+
+
+def test_unrelated_long_documents_are_no_candidates(spark, monkeypatch):
+    rng = random.Random(8)
+    passages = [" ".join(f"p{i}x{j}" for j in range(25)) for i in range(60)]  # each in some documents, and chained through them
+    texts = [" ".join([*(f"w{rng.randrange(10**6)}" for _ in range(1500)), *rng.sample(passages, 3)]) for _ in range(120)]
+    texts.append(texts[0] + " and a few more words")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    compared = []
+    verified = near_duplicates._verified
+    monkeypatch.setattr(near_duplicates, "_verified", lambda docs, candidates, *a: compared.append(candidates.count()) or verified(docs, candidates, *a))
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicates.similar_documents(docs, 5, 80).collect()}
+    assert compared == [2] and found == {i: i % 120 for i in range(121)}
+
+
 def test_shared_passage_makes_no_candidates(spark):
     rng = random.Random(4)
     passage = " ".join(f"p{i}" for i in range(30))
