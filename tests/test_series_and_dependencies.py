@@ -66,6 +66,23 @@ def test_dependencies_equal_brute_force(spark):
     assert len(want) > 3 and dependencies.column_dependencies(df.limit(0)).count() == 0
 
 
+def test_few_rules_are_counted_over_all_rows(spark, monkeypatch):
+    rng = random.Random(8)
+    rows = [(c := rng.randrange(60), c // 9, y := rng.randrange(40), (c * 41 + y * 7) % 97 if rng.random() < 0.99 else None, rng.random() < 0.5) for _ in range(3000)]
+    df = spark.createDataFrame(rows, "code long, region long, year long, size long, late boolean")
+    want = as_bag(dependencies.column_dependencies(df).collect())  # so few rows are all counted for every rule
+    counted, count = [], dependencies._broken_shares
+
+    def spy(rows, columns, rules, total, parts=1):
+        counted.extend(rules if parts == 1 else [])
+        return count(rows, columns, rules, total, parts)
+
+    monkeypatch.setattr(dependencies, "_broken_shares", spy)
+    monkeypatch.setattr(dependencies, "GUESS_ROWS", 600)
+    assert as_bag(dependencies.column_dependencies(df).collect()) == want and len(want) > 2
+    assert len(counted) == len(set(counted)) < 38  # of 75 rules
+
+
 def test_rows_without_a_run_are_merged_once(spark, tmp_path):
     rows = [("AAA", "a", "r", 2000, 1.0, 1.0, None), ("AAA", "a", "r", 2000, 2.0, 1.0, 4)]
     raw = spark.createDataFrame(rows, "countrycode string, country string, region string, year long, pop double, gdppc double, run_id long")
