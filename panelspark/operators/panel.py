@@ -144,6 +144,27 @@ def fill_linear(dense: DataFrame, group: str, period: str, value: str, edge: flo
     return b.select(*[c for c in dense.columns if c != out], filled.alias(out))
 
 
+def filled_series(cells: DataFrame, group: str, period: str, value: str, fill: str = "forward", edge: float = 0.0,
+                  out: str = "filled") -> DataFrame:
+    """Each group's periods from its first to its last cell, with ``value`` and, in ``out``, its gaps filled.
+
+    Gaps are filled as by ``fill_forward`` or ``fill_linear``, but no window sorts the dense grid: each known cell
+    is paired with the next one in an array of the group, and the periods between them are then written out.
+    """
+    known = F.when(F.col(value).isNotNull(), F.struct(F.col(period).cast("long").alias("p"), F.col(value).alias("v")))
+    per_group = cells.groupBy(group).agg(F.min(period).cast("long").alias(_LO), F.max(period).cast("long").alias(_HI),
+                                         F.sort_array(F.collect_list(known)).alias(_CELLS))
+    # nothing is known before the first known cell nor after the last
+    starts = F.concat(F.array(F.lit(None)), _CELLS).alias("a")
+    spans = per_group.select(group, _LO, _HI, F.inline(F.arrays_zip(starts, F.col(_CELLS).alias("b"))))
+    spans = spans.withColumns({_LO: F.coalesce("a.p", _LO), _HI: F.coalesce(F.col("b.p") - 1, _HI)}).where(F.col(_LO) <= F.col(_HI))
+    dense = spans.select(group, F.explode(F.sequence(_LO, _HI)).alias(period), "a", "b")
+    x, a, b = F.col(period), F.col("a"), F.col("b")
+    between = a["v"].cast("double") if fill == "forward" else lerp(x, a["p"], a["v"], b["p"], b["v"])
+    filled = F.when(x == a["p"], a["v"].cast("double")).when(a.isNull() | b.isNull(), F.lit(edge)).otherwise(between)
+    return dense.select(group, period, F.when(x == a["p"], a["v"]).alias(value), filled.alias(out))
+
+
 def share_of_total(cells: DataFrame, by: list[str], value: str, total: str, share: str,
                    digits: int = 2) -> DataFrame:
     """Attach the total of ``value`` over ``by`` and each row's percentage of it.

@@ -19,7 +19,7 @@ from panelspark.functions import full_match, has_fraction, round_half_away, year
 from panelspark.operators.panel import (
     densify,
     fill_forward,
-    fill_linear,
+    filled_series,
     known_cells,
     share_of_total,
     year_spine,
@@ -236,19 +236,11 @@ def country_share_of_region_gdp(staged: DataFrame) -> DataFrame:
                     "share_of_region")
 
 
-def _country_dense(staged: DataFrame) -> DataFrame:
-    cells = known_cells(_entity_rows(staged), "country_code", "year", gdp_long(), both_measures(), "known")
-    return densify(cells, "country_code", "year", "known", span="group")
-
-
 def country_gdp(staged: DataFrame, fill: str = "forward") -> DataFrame:
     """Dense yearly GDP per country over its own span, gaps filled, edges zero."""
-    dense = _country_dense(staged).withColumn("observed", F.col("known").isNotNull())
-    if fill == "forward":
-        filled = fill_forward(dense, "country_code", "year", "known", out="gdp")
-    else:
-        filled = fill_linear(dense, "country_code", "year", "known", out="gdp")
-    return filled.select("country_code", year_to_date("year").alias("year"), "gdp", "observed")
+    cells = known_cells(_entity_rows(staged), "country_code", "year", gdp_long(), both_measures(), "known")
+    filled = filled_series(cells, "country_code", "year", "known", fill, out="gdp")
+    return filled.select("country_code", year_to_date("year").alias("year"), "gdp", F.col("known").isNotNull().alias("observed"))
 
 
 def regional_gdp_growth_rate(growth: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from conftest import as_bag
 from panelspark import jobs
-from panelspark.operators import dependencies, series
-from panelspark.plans import incremental
+from panelspark.operators import dependencies, panel, series
+from panelspark.plans import diagnostics, incremental
 
 
 @pytest.mark.parametrize("block", [7, 100, 10_000])
@@ -39,6 +39,19 @@ def test_readings_become_totals_per_second(spark, tmp_path):
     assert found == [(first, 3.0, 3.0, 3.0), (first + 1, None, 3.0, 4.0), (first + 2, None, 3.0, 5.0), (first + 3, 6.0, 6.0, 6.0)]
 
 
+@pytest.mark.parametrize(("fill", "windows"), [("forward", panel.fill_forward), ("linear", panel.fill_linear)])
+def test_series_are_filled_without_sorting_their_grid(spark, fill, windows):
+    rng = random.Random(4)
+    rows = [(c, y, rng.randrange(1, 10**9) if rng.random() < 0.6 else None) for c in range(40) for y in rng.sample(range(1900, 1960), rng.randrange(1, 12))]
+    rows += [(None, 1950, 7), (None, 1953, 9), (99, 1920, None), (99, 1923, None)]
+    cells = spark.createDataFrame(rows, "code long, year long, known long")
+    found = panel.filled_series(cells, "code", "year", "known", fill)
+    want = windows(panel.densify(cells, "code", "year", "known", span="group"), "code", "year", "known", out="filled")
+    assert as_bag(found.collect()) == as_bag(want.select(found.columns).collect())
+    staged = spark.createDataFrame([], "country_code string, country string, region string, year long, gdp_per_capita long, population long")
+    assert "Window" not in diagnostics.country_gdp(staged, fill)._jdf.queryExecution().toString()
+
+
 def test_dependencies_equal_brute_force(spark):
     rng = random.Random(5)
     rows = []
