@@ -18,6 +18,9 @@ from panelspark.functions import lerp, percent_of
 # Helper column names; the leading underscore keeps them apart from user columns.
 _LO, _HI, _CELLS, _KNOWN = "_lo", "_hi", "_cells", "_known"
 
+#: Tasks for each part of the input that is read: a part of 128 MB holds about ten million panel rows.
+PARTS_TO_TASKS = 8
+
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where NULL matches NULL; the key columns appear once."""
@@ -27,6 +30,17 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
+def dealt_by(df: DataFrame, *keys: str) -> DataFrame:
+    """Rows dealt to tasks by ``keys``, to more tasks the larger the input, so that groups of a few rows each fit into memory.
+
+    For groupings that hardly combine rows: grouped where they are read, they would fill memory by the size of a
+    file's part. ``df`` is read from files without joins or groupings, whose number of parts is known beforehand.
+    """
+    tasks = PARTS_TO_TASKS * df.rdd.getNumPartitions()
+    more = tasks > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(tasks, *keys) if more else df.repartition(*keys)
+
+
 def known_cells(df: DataFrame, group: str, period: str, value: Column, condition: Column | None = None,
                 name: str = "value") -> DataFrame:
     """One row per observed (group, period) with the sum of ``value`` over rows meeting ``condition``.

@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelspark.operators.panel import dealt_by
+
 KEY = ["countrycode", "year"]
 ORDER = ["loaded_at", "run_id", "gdppc", "pop"]
 PAYLOAD = ["country", "region"]
@@ -65,7 +67,7 @@ def upsert_current(current: DataFrame, incoming: DataFrame) -> DataFrame:
 
 def distinct_rows(raw: DataFrame) -> DataFrame:
     """Each distinct raw row once, with how many copies of it there are (NULL equals NULL, NaN equals NaN)."""
-    return raw.groupBy(*RAW_ALL).agg(F.count(F.lit(1)).alias("copies"))
+    return dealt_by(raw, *RAW_ALL).groupBy(*RAW_ALL).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def revision_log(raw: DataFrame) -> DataFrame:

@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import as_bag, data_dir
-from panelspark.operators import revisions
+from panelspark import jobs
+from panelspark.operators import panel, revisions
 from panelspark.plans import incremental
 
 RAW_DDL = ("countrycode string, country string, region string, year bigint, pop double, gdppc double, "
            "run_id bigint, loaded_at timestamp")
+RULE_DDL = "rule_id bigint, table_name string, column_name string, check_name string, argument string, blocking boolean"
 
 
 def _order(v):
@@ -128,3 +130,18 @@ def test_stored_rows_stay_in_place_when_others_come_in(spark, tmp_path):
     assert {r["countrycode"]: (r["pop"], r["versions"]) for r in merged.collect()} == {"AAA": (1.0, 2), "BBB": (9.0, 2), None: (9.0, 2), "CCC": (4.0, 1)}
     plan = merged._jdf.queryExecution().optimizedPlan().toString()
     assert "LeftAnti" in plan and "strategy=broadcast" in plan
+
+
+@pytest.mark.parametrize("job", [jobs.distinct_raw_rows])
+def test_more_files_are_grouped_in_more_tasks(spark, tmp_path, job):
+    t0 = datetime(2025, 1, 1)
+    rows = [(f"C{i % 50}", "A", "East", 2000 + i % 10, 1.0, 10.0, 1, t0) for i in range(100)]  # made up for the test
+    spark.createDataFrame(rows, RAW_DDL).repartition(4).write.parquet(f"{tmp_path}/panel_raw.parquet")
+    rules = [(1, "bubble", "country_code", "unique_key", "country_code,year", True)]
+    spark.createDataFrame(rules, RULE_DDL).write.parquet(f"{tmp_path}/check_rules.parquet")
+    found = job(spark, str(tmp_path))
+    assert "RepartitionByExpression [" in found._jdf.queryExecution().optimizedPlan().toString()
+    counts = {"distinct_raw_rows": 50, "duplicate_staging_keys": 50, "mart_key_uniqueness": 3, "bubble_quality_report": 1}
+    assert found.count() == counts[job.__name__]
+    raw = spark.read.parquet(f"{tmp_path}/panel_raw.parquet")
+    assert panel.dealt_by(raw, "year").rdd.getNumPartitions() == 8 * raw.rdd.getNumPartitions() > 8
