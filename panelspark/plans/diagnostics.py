@@ -17,6 +17,7 @@ from pyspark.sql.types import StringType
 
 from panelspark.functions import full_match, has_fraction, round_half_away, year_to_date
 from panelspark.operators.panel import (
+    dealt_by,
     densify,
     fill_forward,
     filled_series,
@@ -97,7 +98,7 @@ def share_sum_violations(share: DataFrame) -> DataFrame:
 def duplicate_staging_keys(staged: DataFrame) -> DataFrame:
     """(code, year) keys with more than one row and how many distinct versions they hold."""
     version = F.struct("country", "region", "gdp_per_capita", "population")
-    return staged.groupBy("country_code", "year").agg(
+    return dealt_by(staged, "country_code", "year").groupBy("country_code", "year").agg(
         F.count(F.lit(1)).alias("row_count"), F.count_distinct(version).alias("distinct_versions")
     ).where(F.col("row_count") > 1)
 
