@@ -132,7 +132,7 @@ def test_stored_rows_stay_in_place_when_others_come_in(spark, tmp_path):
     assert "LeftAnti" in plan and "strategy=broadcast" in plan
 
 
-@pytest.mark.parametrize("job", [jobs.distinct_raw_rows, jobs.duplicate_staging_keys, jobs.mart_key_uniqueness])
+@pytest.mark.parametrize("job", [jobs.distinct_raw_rows, jobs.duplicate_staging_keys, jobs.mart_key_uniqueness, jobs.bubble_quality_report])
 def test_more_files_are_grouped_in_more_tasks(spark, tmp_path, job):
     t0 = datetime(2025, 1, 1)
     rows = [(f"C{i % 50}", "A", "East", 2000 + i % 10, 1.0, 10.0, 1, t0) for i in range(100)]  # made up for the test
