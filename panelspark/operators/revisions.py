@@ -74,13 +74,14 @@ def revision_log(raw: DataFrame) -> DataFrame:
     """Keys delivered in two or more distinct versions of (country, region, pop, gdppc).
 
     Versions are grouped first (grouping keys treat NULL and NaN as equal values),
-    then each key's versions are counted in a second aggregation.
+    then each key's versions are counted in a second aggregation. Rows are dealt
+    by key, so both happen in one task and rows move once.
     """
-    per_version = raw.groupBy(*KEY, "country", "region", "pop", "gdppc").agg(
+    per_version = dealt_by(raw, *KEY).groupBy(*KEY, "country", "region", "pop", "gdppc").agg(
         F.count(F.lit(1)).alias("_n"),
         F.min("loaded_at").alias("_first"),
         F.max("loaded_at").alias("_last"),
-        latest_version().alias("_v"),
+        F.max(F.struct(*ORDER)).alias("_v"),
     )
     per_key = per_version.groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("versions"),

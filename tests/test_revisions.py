@@ -132,7 +132,7 @@ def test_stored_rows_stay_in_place_when_others_come_in(spark, tmp_path):
     assert "LeftAnti" in plan and "strategy=broadcast" in plan
 
 
-@pytest.mark.parametrize("job", [jobs.distinct_raw_rows, jobs.duplicate_staging_keys, jobs.mart_key_uniqueness, jobs.bubble_quality_report])
+@pytest.mark.parametrize("job", [jobs.distinct_raw_rows, jobs.duplicate_staging_keys, jobs.mart_key_uniqueness, jobs.bubble_quality_report, jobs.panel_revision_log])
 def test_more_files_are_grouped_in_more_tasks(spark, tmp_path, job):
     t0 = datetime(2025, 1, 1)
     rows = [(f"C{i % 50}", "A", "East", 2000 + i % 10, 1.0, 10.0, 1, t0) for i in range(100)]  # made up for the test
@@ -141,7 +141,7 @@ def test_more_files_are_grouped_in_more_tasks(spark, tmp_path, job):
     spark.createDataFrame(rules, RULE_DDL).write.parquet(f"{tmp_path}/check_rules.parquet")
     found = job(spark, str(tmp_path))
     assert "RepartitionByExpression [" in found._jdf.queryExecution().optimizedPlan().toString()
-    counts = {"distinct_raw_rows": 50, "duplicate_staging_keys": 50, "mart_key_uniqueness": 3, "bubble_quality_report": 1}
+    counts = {"distinct_raw_rows": 50, "duplicate_staging_keys": 50, "mart_key_uniqueness": 3, "bubble_quality_report": 1, "panel_revision_log": 0}
     assert found.count() == counts[job.__name__]
     raw = spark.read.parquet(f"{tmp_path}/panel_raw.parquet")
     assert panel.dealt_by(raw, "year").rdd.getNumPartitions() == 8 * raw.rdd.getNumPartitions() > 8
