@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -324,6 +325,18 @@ def test_suffix_tree_equals_brute_force(spark, no_docs, frequent):
     assert suffix_tree.score(no_docs, suffix_tree.learn(no_docs), learned).count() == 0
 
 
+def test_contexts_are_learned_in_little_memory():
+    rng, n = np.random.default_rng(3), 1_000_000
+    key, symbol = np.sort(rng.integers(0, n // 20, n)).astype(np.int32), rng.integers(0, 9, n).astype(np.int32)
+    log_p, learned = np.full(n, -3, np.float16), np.ones(n, np.uint16)
+    tracemalloc.start()
+    gain = suffix_tree.learned_gain(key, symbol, log_p, learned)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 30 * n  # bytes
+    assert (gain != 0).any()
+
+
 def test_patience_alignment_finds_edited_notices(spark):
     assert licenses.patience("a b c d e".split(), "x a c b d e".split()) in ([(0, 1), (1, 3), (3, 4), (4, 5)], [(0, 1), (2, 2), (3, 4), (4, 5)])
     rows = [(1, "Intro. Licensed under the\n  Apache License, version 2.0. More."), (2, "Released yesterday under the MIT License."), (3, "The license of the apache."), (4, None), (5, "")]
